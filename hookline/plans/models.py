@@ -14,6 +14,7 @@ raise them on a cluster.
 from __future__ import annotations
 
 import json
+import math
 import os
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ from hookline.session import scratch_path
 # Candidates per random search in the registered jobs.
 SEARCH_BUDGET = {"logistic": 4, "svm": 3, "tree": 6, "forest": 2, "boosted": 1}
 SEED = 42
+ROWS_PER_PARTITION = 200_000
 CLASSICAL_MODELS = ["logistic", "forest", "tree", "boosted", "svm", "knn", "naive_bayes"]
 
 
@@ -68,7 +70,10 @@ def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
     staged = train.unionByName(test).unionByName(evaluation).checkpoint()
     train_rows = staged.filter(F.col("split") == "train")
     std = clf.Standardizer.fit(train_rows)
-    ready = clf.with_weights(_vectors(staged, std), train_rows).checkpoint().cache()
+    ready = clf.with_weights(_vectors(staged, std), train_rows)
+    # Iterative solvers run one job per iteration; size partitions by rows, not by cores.
+    parts = max(1, math.ceil(staged.count() / ROWS_PER_PARTITION))
+    ready = ready.repartition(parts).checkpoint().cache()
     train_df = ready.filter(F.col("split") == "train")
     prepared = Prepared(
         train_df, ready.filter(F.col("split") == "test"), ready.filter(F.col("split") == "evaluation"), std, train_df.count()
