@@ -78,7 +78,8 @@ def split_domains(df: DataFrame, url_col: str, rules: DataFrame, prefix: str = "
     ``rules`` is a suffix-rules table (``rule``, ``section``). Output case follows
     the input; matching ignores case.
     """
-    prepared = prepare_suffix_rules(rules).cache()
+    # Materialized once, so URL plans read plain rows and run no Python.
+    prepared = prepare_suffix_rules(rules).checkpoint()
     max_key_depth = prepared.agg(F.max("depth")).collect()[0][0] or 0
     depth = int(max_key_depth) + 1
     side = bounded_broadcast(prepared.select("key", "is_rule", "has_wildcard", "is_exception"), MAX_RULES)
