@@ -70,3 +70,7 @@ def longest_run(col: Column, pattern: str) -> Column:
     """Length of the longest match of ``pattern`` (a run class such as ``[0-9]+``), 0 when none."""
     runs = F.regexp_extract_all(col, F.lit(pattern), 0)
     return F.coalesce(F.array_max(F.transform(runs, lambda x: F.length(x))), F.lit(0))
+
+
+# The same white-space set as a DuckDB/SQL expression, for reference SQL of the jobs.
+WHITESPACE_SQL = "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"

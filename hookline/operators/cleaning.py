@@ -15,9 +15,14 @@ from hookline.operators.common import column_ci
 FEED_COLUMNS = ["url", "discover_time", "brand", "ip_address"]
 
 
+# Decimal number text, as Python's float() reads it (Java's parser also takes forms like "1d").
+DECIMAL_TEXT = r"^[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
 def clean_label(col) -> F.Column:
     """The integer label when the stripped text reads as a number equal to 0 or 1, else null."""
-    num = strip(col).try_cast("double")
+    text = strip(col)
+    num = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.when(num == 0.0, F.lit(0)).when(num == 1.0, F.lit(1)).cast("int")
 
 

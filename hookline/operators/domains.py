@@ -68,6 +68,20 @@ def prepare_suffix_rules(rules: DataFrame) -> DataFrame:
     )
 
 
+_PREPARED: dict[tuple[str, int], tuple[DataFrame, int]] = {}
+
+
+def prepared_rules(rules: DataFrame) -> tuple[DataFrame, int]:
+    """Prepared rules (materialized once per session and rules plan) and their deepest key."""
+    key = (rules.sparkSession.sparkContext.applicationId, rules.semanticHash())
+    if key not in _PREPARED:
+        # Materialized once, so URL plans read plain rows and run no Python.
+        prepared = prepare_suffix_rules(rules).checkpoint()
+        depth = int(prepared.agg(F.max("depth")).collect()[0][0] or 0)
+        _PREPARED[key] = (bounded_broadcast(prepared.select("key", "is_rule", "has_wildcard", "is_exception"), MAX_RULES), depth)
+    return _PREPARED[key]
+
+
 def _candidate(lower_labels: Column, n: Column, d: int) -> Column:
     return F.when(n >= d, F.array_join(F.slice(lower_labels, -d, d), "."))
 
@@ -78,11 +92,8 @@ def split_domains(df: DataFrame, url_col: str, rules: DataFrame, prefix: str = "
     ``rules`` is a suffix-rules table (``rule``, ``section``). Output case follows
     the input; matching ignores case.
     """
-    # Materialized once, so URL plans read plain rows and run no Python.
-    prepared = prepare_suffix_rules(rules).checkpoint()
-    max_key_depth = prepared.agg(F.max("depth")).collect()[0][0] or 0
-    depth = int(max_key_depth) + 1
-    side = bounded_broadcast(prepared.select("key", "is_rule", "has_wildcard", "is_exception"), MAX_RULES)
+    side, max_key_depth = prepared_rules(rules)
+    depth = max_key_depth + 1
 
     tmp = "__sd_"
     host = suffix_host(F.col(url_col))

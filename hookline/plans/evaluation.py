@@ -9,6 +9,8 @@ from hookline.operators import cleaning, metrics, verdicts
 from hookline.session import scratch_path
 from hookline.sources import files
 from hookline.sources.tables import DETECTOR_VERDICTS, LABELED_URLS, read_table
+from hookline.functions.text import WHITESPACE_SQL as _WS
+from hookline.plans.urls import CLEAN_ROWS_SQL as _CLEAN
 
 DEFAULT_DETECTOR = "chat_model"
 
@@ -182,3 +184,78 @@ def detector_comparison(spark: SparkSession, tables: str) -> DataFrame:
         "f1_phishing",
         F.when(F.col("all_scored"), F.col("score_auc")).otherwise(F.col("hard_auc")).alias("auc"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_TRUTH = f"SELECT line_no, url, label FROM ({_CLEAN}) WHERE dataset = 'evaluation'"
+_VERDICTS = f"SELECT detector, trim(url, {_WS}) AS url, label, phishing_score FROM detector_verdicts"
+_PAIRS = f"""
+SELECT v.detector, t.url, t.label AS true_label, v.label AS pred_label, v.phishing_score
+FROM ({_TRUTH}) t JOIN ({_VERDICTS}) v ON t.url = v.url
+"""
+
+READ_VERDICTS_SQL = f"SELECT url, label FROM ({_VERDICTS}) WHERE detector = '{DEFAULT_DETECTOR}'"
+
+JOIN_VERDICTS_SQL = f"SELECT url, true_label, pred_label FROM ({_PAIRS}) WHERE detector = '{DEFAULT_DETECTOR}'"
+
+COMMON_URLS_SQL = f"""
+SELECT url FROM ({_TRUTH}) INTERSECT SELECT url FROM ({_VERDICTS}) WHERE detector = '{DEFAULT_DETECTOR}'
+"""
+
+LABEL_CONFLICTS_SQL = f"""
+WITH s AS (SELECT 'labeled' AS source, url, label FROM ({_CLEAN})
+           UNION ALL SELECT detector, url, label FROM ({_VERDICTS})),
+u AS (SELECT source, url, count(DISTINCT label) AS k FROM s GROUP BY ALL)
+SELECT source, count(*)::BIGINT AS urls, count(*) FILTER (WHERE k > 1)::BIGINT AS conflicting_urls FROM u GROUP BY source
+"""
+
+VERDICT_COVERAGE_SQL = f"""
+WITH t AS ({_TRUTH}), v AS ({_VERDICTS}),
+d AS (SELECT detector, count(*) AS verdict_rows, count(DISTINCT url) AS verdict_urls FROM v GROUP BY detector),
+p AS (SELECT v.detector, count(*) AS pairs FROM t JOIN v ON t.url = v.url GROUP BY v.detector),
+c AS (SELECT v.detector, count(DISTINCT v.url) AS common_urls FROM v WHERE v.url IN (SELECT url FROM t) GROUP BY v.detector)
+SELECT d.detector, (SELECT count(*) FROM t)::BIGINT AS truth_rows, d.verdict_rows::BIGINT AS verdict_rows,
+       coalesce(p.pairs, 0)::BIGINT AS pairs, (SELECT count(DISTINCT url) FROM t)::BIGINT AS truth_urls,
+       d.verdict_urls::BIGINT AS verdict_urls, coalesce(c.common_urls, 0)::BIGINT AS common_urls
+FROM d LEFT JOIN p USING (detector) LEFT JOIN c USING (detector)
+"""
+
+ACCURACY_SQL = f"""
+SELECT detector, avg(CASE WHEN true_label = pred_label THEN 1.0 ELSE 0.0 END) AS accuracy FROM ({_PAIRS}) GROUP BY detector
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH p AS ({_PAIRS}),
+grid AS (SELECT d.detector, t.true_label, q.pred_label
+         FROM (SELECT DISTINCT detector FROM p) d, (VALUES (0), (1)) t(true_label), (VALUES (0), (1)) q(pred_label))
+SELECT g.detector, g.true_label::INTEGER AS true_label, g.pred_label::INTEGER AS pred_label,
+       count(p.url)::BIGINT AS pairs
+FROM grid g LEFT JOIN p ON p.detector = g.detector AND p.true_label = g.true_label AND p.pred_label = g.pred_label
+GROUP BY ALL
+"""
+
+ROC_AUC_SQL = f"""
+WITH p AS (SELECT * FROM ({_PAIRS}) WHERE phishing_score IS NOT NULL),
+s AS (SELECT detector, phishing_score, count(*) FILTER (WHERE true_label = 0) AS pos,
+             count(*) FILTER (WHERE true_label <> 0) AS neg FROM p GROUP BY ALL),
+c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY detector ORDER BY phishing_score
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below,
+             sum(pos) OVER (PARTITION BY detector) AS P, sum(neg) OVER (PARTITION BY detector) AS N FROM s)
+SELECT detector, CASE WHEN max(P) > 0 AND max(N) > 0
+       THEN sum(pos * (neg_below + 0.5 * neg)) / (max(P) * max(N)) END AS auc
+FROM c GROUP BY detector
+"""
+
+VERDICT_ROC_SQL = f"""
+WITH p AS ({_PAIRS}),
+r AS (SELECT detector,
+             count(*) FILTER (WHERE true_label = 1 AND pred_label = 1) / nullif(count(*) FILTER (WHERE true_label = 1), 0) AS tpr,
+             count(*) FILTER (WHERE true_label = 0 AND pred_label = 1) / nullif(count(*) FILTER (WHERE true_label = 0), 0) AS fpr
+      FROM p GROUP BY detector)
+SELECT detector, pt.point::INTEGER AS point,
+       CASE pt.point WHEN 0 THEN 0.0 WHEN 1 THEN fpr ELSE 1.0 END AS fpr,
+       CASE pt.point WHEN 0 THEN 0.0 WHEN 1 THEN tpr ELSE 1.0 END AS tpr,
+       (1.0 + tpr - fpr) / 2 AS auc
+FROM r, (VALUES (0), (1), (2)) pt(point)
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hookline.functions.features import FEATURE_NAMES
 from hookline.operators import profile, splits
-from hookline.plans.urls import clean_labeled, features_of_clean
+from hookline.plans.urls import CLEAN_ROWS_SQL, clean_labeled, features_of_clean
 
 NUMERIC_COLUMNS = ["label", *FEATURE_NAMES]
 LENGTH_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -71,3 +71,20 @@ def stratified_folds(spark: SparkSession, tables: str, seed: int = splits.DEFAUL
 
 def split_by_url(spark: SparkSession, tables: str, seed: int = splits.DEFAULT_SEED) -> DataFrame:
     return splits.split_by_url(training_rows(spark, tables), seed=seed).select("line_no", "url", "split")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+CLASS_BALANCE_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}), n AS (SELECT label, count(*) AS rows FROM c GROUP BY label)
+SELECT label, CASE label WHEN 0 THEN 'phishing' ELSE 'legitimate' END AS class_name, rows::BIGINT AS rows,
+       floor((rows * 20000 + (SELECT sum(rows) FROM n)) / (2 * (SELECT sum(rows) FROM n))) / 100.0 AS percent
+FROM n
+"""
+
+URL_TOKENS_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL}),
+t AS (SELECT label, lower(unnest(regexp_extract_all(url, '\\p{{L}}{{2,}}'))) AS token FROM c),
+n AS (SELECT label, token, count(*) AS occurrences FROM t WHERE token NOT IN ('http', 'https', 'www', 'com') GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY occurrences DESC, token) AS rank FROM n)
+SELECT label::INTEGER AS label, token, occurrences::BIGINT AS occurrences, rank::INTEGER AS rank FROM r WHERE rank <= 200
+"""

@@ -22,6 +22,8 @@ from hookline.operators.featurize import PART_COLUMNS, feature_table, url_contex
 from hookline.session import scratch_path
 from hookline.sources import files
 from hookline.sources.tables import LABELED_URLS, SUFFIX_RULES, read_table
+from hookline.functions.text import WHITESPACE_SQL as _WS
+from hookline.operators.cleaning import DECIMAL_TEXT as _DEC
 
 
 def labeled(spark: SparkSession, tables: str) -> DataFrame:
@@ -167,3 +169,33 @@ def split_labeled_by_class(
     """Clean the list, write each class to its own output and return the union of both outputs."""
     written = _split_by_class(spark, tables, phishing_out, legitimate_out)
     return written.select("line_no", "url", "label")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+CLEAN_ROWS_SQL = f"""
+SELECT line_no, trim(url, {_WS}) AS url,
+       CAST(TRY_CAST(trim(label, {_WS}) AS DOUBLE) AS INTEGER) AS label, dataset
+FROM labeled_urls
+WHERE url IS NOT NULL AND length(trim(url, {_WS})) > 0
+  AND regexp_matches(trim(label, {_WS}), '{_DEC}')
+  AND TRY_CAST(trim(label, {_WS}) AS DOUBLE) IN (0, 1)
+"""
+
+CLEAN_LABELED_SQL = CLEAN_ROWS_SQL
+
+READ_URL_LIST_SQL = f"""
+SELECT line_no, trim(url, {_WS}) AS url FROM labeled_urls
+WHERE url IS NOT NULL AND length(trim(url, {_WS})) > 0
+"""
+
+DEDUPE_FIRST_PER_URL_SQL = f"""
+WITH c AS ({CLEAN_ROWS_SQL})
+SELECT url, min(line_no) AS line_no, arg_min(label, line_no) AS label FROM c GROUP BY url
+"""
+
+EXPORT_EVALUATION_URLS_SQL = f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT url FROM c WHERE dataset = 'evaluation'"
+
+WRITE_BY_LABEL_SQL = f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT label, count(*)::BIGINT AS rows FROM c GROUP BY label"
+
+SPLIT_LABELED_BY_CLASS_SQL = f"WITH c AS ({CLEAN_ROWS_SQL}) SELECT line_no, url, label FROM c"
