@@ -59,6 +59,7 @@ def verdict_coverage(truth: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count("t_n").alias("common_urls"),
     )
     totals = t_counts.agg(F.sum("t_n").alias("truth_rows"), F.count(F.lit(1)).alias("truth_urls"))
+    # A global aggregate is exactly one row, so the hint is always safe.
     one = F.lit(1).alias("__one")
     joined_totals = per_detector.select("*", one).join(F.broadcast(totals.select("*", one)), "__one")
     return joined_totals.select(
