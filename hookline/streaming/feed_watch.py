@@ -19,8 +19,6 @@ nothing.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,6 +35,8 @@ OUTPUT_SCHEMA = (
     "snapshot_id long, url string, discover_time string, brand string, ip_address string, pulled_at timestamp"
 )
 STATE_SCHEMA = "last_seen long, last_pulled_ms long"
+# Rows per emitted frame when one feed row repeats many times in a snapshot.
+_EMIT_CHUNK = 100_000
 
 
 def _new_rows(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,28 +44,32 @@ def _new_rows(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
         state.remove()
         return
     last_seen, last_ms = (state.get if state.exists else (None, None))
-    parts = [f[["snapshot_id", "pulled_at"]] for f in frames]
-    seen = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["snapshot_id", "pulled_at"])
-    if seen.empty:
+    # Occurrences are counted per snapshot frame by frame, so a row repeated
+    # very often costs memory per snapshot, not per repeat.
+    per: pd.DataFrame | None = None
+    for f in frames:
+        counts = f.groupby("snapshot_id").agg(n=("snapshot_id", "size"), pulled_at=("pulled_at", "max"))
+        per = counts if per is None else pd.concat([per, counts]).groupby(level=0).agg(n=("n", "sum"), pulled_at=("pulled_at", "max"))
+    if per is None or per.empty:
         return
-    per = seen.groupby("snapshot_id").agg(n=("snapshot_id", "size"), pulled_at=("pulled_at", "max")).sort_index()
-    out_ids, out_pulled = [], []
-    for sid, row in per.iterrows():
+    emitted = []
+    for sid, row in per.sort_index().iterrows():
         sid = int(sid)
         if last_seen is None or last_seen != sid - 1:
-            out_ids += [sid] * int(row["n"])
-            out_pulled += [row["pulled_at"]] * int(row["n"])
+            emitted.append((sid, int(row["n"]), row["pulled_at"]))
         if last_seen is None or sid > last_seen:
             last_seen = sid
             last_ms = int(pd.Timestamp(row["pulled_at"]).value // 1_000_000)
     state.update((last_seen, last_ms))
     state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + 1)
-    if out_ids:
-        yield pd.DataFrame({
-            "snapshot_id": out_ids,
-            "url": key[0], "discover_time": key[1], "brand": key[2], "ip_address": key[3],
-            "pulled_at": out_pulled,
-        })
+    for sid, n, pulled in emitted:
+        for start in range(0, n, _EMIT_CHUNK):
+            size = min(_EMIT_CHUNK, n - start)
+            yield pd.DataFrame({
+                "snapshot_id": [sid] * size,
+                "url": key[0], "discover_time": key[1], "brand": key[2], "ip_address": key[3],
+                "pulled_at": [pulled] * size,
+            })
 
 
 def new_entries(snapshots: DataFrame, watermark: str = "1 minute") -> DataFrame:
@@ -86,21 +90,11 @@ def request_fields(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_json(path: str) -> dict | None:
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.exists(local):
-        with open(local) as fh:
-            return json.load(fh)
-    return None
-
-
-def _write_json(path: str, value: dict) -> None:
-    local = path[5:] if path.startswith("file:") else path
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    tmp = local + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump(value, fh)
-    os.replace(tmp, local)
+def _baseline(spark: SparkSession, path: str) -> int | None:
+    """The baseline snapshot id recorded by an earlier batch, if any."""
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return int(spark.read.parquet(path).first()["baseline"])
 
 
 def watch_feed(
@@ -125,24 +119,24 @@ def watch_feed(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = new_entries(reader.parquet(source))
-    baseline_file = f"{out_dir}/_baseline.json"
+    baseline_path = f"{out_dir}/_baseline"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            base = _read_json(baseline_file)
+            base = _baseline(spark, baseline_path)
             if base is None:
-                first = batch.agg(F.min("snapshot_id")).collect()[0][0]
-                if first is None:
+                first = batch.agg(F.min("snapshot_id").alias("baseline")).filter(F.col("baseline").isNotNull())
+                if first.isEmpty():
                     return
-                base = {"baseline": int(first)}
-                _write_json(baseline_file, base)
-            emitted = batch.filter(F.col("snapshot_id") > F.lit(base["baseline"]))
+                files.write_once(first, baseline_path)
+                base = _baseline(spark, baseline_path)
+            emitted = batch.filter(F.col("snapshot_id") > F.lit(base))
             fields = request_fields(emitted)
             files.write_once(fields, f"{out_dir}/emitted/batch={batch_id}")
             staged = f"{log_path}/_staging/batch={batch_id}"
-            files.write_once(align_to(emitted, header), staged, "csv", single_file=True)
-            files.publish_part(spark, staged, f"{log_path}/batch-{batch_id:010d}.csv")
+            files.write_once(align_to(emitted, header), staged, "csv")
+            files.publish_parts(spark, staged, log_path, f"batch-{batch_id:010d}")
             requests = fields.select("snapshot_id", "url", F.col("request_discover_time").alias("discover_time"), "pulled_time")
             if not requests.isEmpty():
                 files.write_once(requests, f"{out_dir}/requests/batch={batch_id}")
