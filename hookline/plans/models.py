@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -28,6 +27,7 @@ from hookline.operators import classifiers as clf
 from hookline.operators import knn, metrics, splits
 from hookline.plans.profiling import feature_rows
 from hookline.session import scratch_path
+from hookline.sources import files
 
 # Candidates per random search in the registered jobs.
 SEARCH_BUDGET = {"logistic": 4, "svm": 3, "tree": 6, "forest": 2, "boosted": 1}
@@ -92,15 +92,10 @@ def _model_path(spark: SparkSession, tables: str, name: str) -> str:
     return f"{model_store(spark, tables)}/{name}"
 
 
-def _exists(path: str) -> bool:
-    local = path[5:] if path.startswith("file:") else path
-    return os.path.exists(local)
-
-
 def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int | None = None, seed: int = SEED) -> str:
     """Tune and refit one classifier, save it to the model store; returns its path."""
     path = _model_path(spark, tables, name)
-    if _exists(path):
+    if files.exists(spark, path):
         return path
     p = prepare(spark, tables, seed)
     if name == "naive_bayes":

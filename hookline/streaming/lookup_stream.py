@@ -4,7 +4,9 @@ Posts of request records arrive as files. Each micro-batch keeps the records
 with a usable URL, joins them (stream-static, on the exact URL) to the first
 counted listing per URL, and appends one result row per record to a Parquet
 table. The file sink and the checkpoint make the output exactly-once: a
-restart neither loses nor repeats posts. ``request_time`` is the micro-batch's
+restart neither loses nor repeats posts. The first matches are written once
+per run before the stream starts, so micro-batches join a stored table instead
+of re-aggregating the whole blocklist each time. ``request_time`` is the micro-batch's
 processing time in Berlin text, one value for every post of the batch.
 """
 
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from hookline.functions.text import non_blank, strip
 from hookline.functions.times import instant_to_local_text
 from hookline.operators.blocklist import NO_MATCH, first_matches
+from hookline.session import scratch_path
+from hookline.sources import files
 
 RESULT_COLUMNS = ["post_id", "url", "match_json_obj", "discover_time", "pulled_time", "request_time", "label"]
 
@@ -50,7 +54,9 @@ def lookup_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source).select("post_id", "url", "discover_time", "pulled_time")
-    results = label_requests(records, first_matches(entries))
+    matches_path = scratch_path(spark, "first_matches")
+    files.write_new_table(first_matches(entries), matches_path)
+    results = label_requests(records, spark.read.parquet(matches_path))
     writer = (
         results.writeStream.format("parquet")
         .option("path", results_path)
