@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hookline.functions.text import DIGIT_CLASS, NON_ALNUM_CLASS, count_matches, longest_run, strip
+from hookline.functions.text import DIGIT_CLASS, NON_ALNUM_CLASS, count_literal, count_matches, longest_run, strip
 from hookline.functions.urls import is_ip_netloc
 
 # Credential words that, followed by "=", mark a query as carrying credentials.
@@ -92,7 +92,7 @@ def has_credentials(ctx: UrlContext) -> Column:
 
 
 def number_of_subdomains(ctx: UrlContext) -> Column:
-    return F.when(ctx.subdomain == "", F.lit(0)).otherwise(count_matches(ctx.subdomain, "[.]") + 1)
+    return F.when(ctx.subdomain == "", F.lit(0)).otherwise(count_literal(ctx.subdomain, ".") + 1)
 
 
 FeatureBuilder = Callable[[UrlContext], Column]
@@ -100,18 +100,18 @@ FeatureBuilder = Callable[[UrlContext], Column]
 # Output name -> expression builder, in the fixed feature-table order.
 FEATURE_BUILDERS: dict[str, FeatureBuilder] = {
     "url_length": lambda c: F.length(c.u),
-    "number_of_slashes": lambda c: count_matches(c.u, "/"),
+    "number_of_slashes": lambda c: count_literal(c.u, "/"),
     "is_https": lambda c: _flag(c.scheme == "https"),
-    "number_of_http_occurrences": lambda c: count_matches(F.lower(c.u), "http://"),
-    "number_of_https_occurrences": lambda c: count_matches(F.lower(c.u), "https://"),
-    "number_of_dots": lambda c: count_matches(c.u, "[.]"),
+    "number_of_http_occurrences": lambda c: count_literal(F.lower(c.u), "http://"),
+    "number_of_https_occurrences": lambda c: count_literal(F.lower(c.u), "https://"),
+    "number_of_dots": lambda c: count_literal(c.u, "."),
     "is_ip": lambda c: _flag(is_ip_netloc(c.netloc)),
     "number_of_digits": lambda c: count_matches(c.u, "[0-9]"),
-    "number_of_dashes": lambda c: count_matches(c.u, "-"),
+    "number_of_dashes": lambda c: count_literal(c.u, "-"),
     "has_at_symbol": lambda c: _flag(c.u.contains("@")),
-    "number_of_double_slashes": lambda c: count_matches(c.u, "//"),
+    "number_of_double_slashes": lambda c: count_literal(c.u, "//"),
     "number_of_subdomains": number_of_subdomains,
-    "number_of_dashes_in_domain": lambda c: count_matches(F.concat(c.subdomain, c.domain, c.suffix), "-"),
+    "number_of_dashes_in_domain": lambda c: count_literal(F.concat(c.subdomain, c.domain, c.suffix), "-"),
     "contains_query": lambda c: _flag(c.query != ""),
     "ratio_of_digits": lambda c: _ratio(count_matches(c.u, DIGIT_CLASS), c),
     "rare_top_level_domain": lambda c: _flag(c.suffix == ""),

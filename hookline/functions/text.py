@@ -66,6 +66,12 @@ def count_matches(col: Column, pattern: str) -> Column:
     return F.regexp_count(col, F.lit(pattern))
 
 
+def count_literal(col: Column, text: str) -> Column:
+    """Non-overlapping occurrences of a literal, as Python ``str.count``, without a regex."""
+    removed = F.length(col) - F.length(F.replace(col, F.lit(text), F.lit("")))
+    return (removed / F.lit(len(text))).cast("int")
+
+
 def longest_run(col: Column, pattern: str) -> Column:
     """Length of the longest match of ``pattern`` (a run class such as ``[0-9]+``), 0 when none."""
     runs = F.regexp_extract_all(col, F.lit(pattern), 0)

@@ -21,6 +21,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before heavy per-row work on an under-partitioned source.
+
+    A large table arrives in many scan partitions and passes through unchanged;
+    a small one (say, a single Parquet row group) would otherwise leave the whole
+    projection to one task, so it is dealt round-robin into one partition per core.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input") -> None:
     """Fail before any job runs when a required column is missing."""
     have = {c.lower() for c in df.columns}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hookline.functions.features import FEATURE_NAMES, FeatureBuilder, UrlContext, feature_columns
 from hookline.functions.urls import decode_url, url_parts
+from hookline.operators.common import spread
 from hookline.operators.domains import split_domains
 
 PART_COLUMNS = ["scheme", "netloc", "path", "query", "fragment"]
@@ -47,7 +48,7 @@ def url_context(decoded_col: str = "decoded") -> UrlContext:
 
 def with_url_parts(df: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
     """Decoded URL, its parts and its suffix split, side by side with the input columns."""
-    out = decode_urls(df, url_col, "decoded")
+    out = decode_urls(spread(df), url_col, "decoded")
     out = split_urls(out, "decoded")
     return split_domains(out, "decoded", rules)
 

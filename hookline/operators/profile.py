@@ -86,9 +86,15 @@ def class_balance(labeled: DataFrame) -> DataFrame:
 
 
 def histograms(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
-    """Equal-width bins per column, all bins present; the last bin also holds the maximum."""
+    """Equal-width bins per column, all bins present; the last bin also holds the maximum.
+
+    Rows are read once: repeated (column, value) pairs fold into counts map-side,
+    and both the bounds and the bins come from that folded table, whose shuffle
+    the plan reuses. The bounds side has one row per column.
+    """
     long = unpivot(df, columns).filter(F.col("value").isNotNull())
-    bounds = long.groupBy("column").agg(F.min("value").alias("lo0"), F.max("value").alias("hi0"))
+    values = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    bounds = values.groupBy("column").agg(F.min("value").alias("lo0"), F.max("value").alias("hi0"))
     bounds = bounds.select(
         "column",
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
@@ -100,7 +106,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = 50) -> DataFrame:
     # Settle edge cases of the float division against the bin edges lo + b * w.
     b = F.when(x < lo + (guess - 1) * w, guess - 1).when(x >= lo + guess * w, guess + 1).otherwise(guess)
     b = F.least(F.greatest(b, F.lit(1)), F.lit(bins))
-    counted = long.join(bounds, "column").groupBy("column", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counted = values.join(bounds, "column").groupBy("column", b.alias("bin")).agg(F.sum("n").alias("count"))
     grid = bounds.select("column", "lo", "hi", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     grid = grid.select(
         "column",
