@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,30 +47,56 @@ def _new_rows(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
     last_seen, last_ms = (state.get if state.exists else (None, None))
     # Occurrences are counted per snapshot frame by frame, so a row repeated
     # very often costs memory per snapshot, not per repeat.
-    per: pd.DataFrame | None = None
+    per: dict[int, list[int]] = {}
     for f in frames:
-        counts = f.groupby("snapshot_id").agg(n=("snapshot_id", "size"), pulled_at=("pulled_at", "max"))
-        per = counts if per is None else pd.concat([per, counts]).groupby(level=0).agg(n=("n", "sum"), pulled_at=("pulled_at", "max"))
-    if per is None or per.empty:
+        sids = f["snapshot_id"].to_numpy(dtype="int64")
+        pulled = f["pulled_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
+        uniq, inv = np.unique(sids, return_inverse=True)
+        counts = np.bincount(inv, minlength=len(uniq))
+        latest = np.full(len(uniq), np.iinfo(np.int64).min, dtype="int64")
+        np.maximum.at(latest, inv, pulled)
+        for sid, n, ns in zip(uniq.tolist(), counts.tolist(), latest.tolist()):
+            seen = per.setdefault(sid, [0, ns])
+            seen[0] += n
+            seen[1] = max(seen[1], ns)
+    if not per:
         return
-    emitted = []
-    for sid, row in per.sort_index().iterrows():
-        sid = int(sid)
+    emitted: list[tuple[int, int, int]] = []
+    for sid in sorted(per):
+        n, ns = per[sid]
         if last_seen is None or last_seen != sid - 1:
-            emitted.append((sid, int(row["n"]), row["pulled_at"]))
+            emitted.append((sid, n, ns))
         if last_seen is None or sid > last_seen:
-            last_seen = sid
-            last_ms = int(pd.Timestamp(row["pulled_at"]).value // 1_000_000)
+            last_seen, last_ms = sid, ns // 1_000_000
     state.update((last_seen, last_ms))
     state.setTimeoutTimestamp(max(last_ms, state.getCurrentWatermarkMs()) + 1)
-    for sid, n, pulled in emitted:
-        for start in range(0, n, _EMIT_CHUNK):
-            size = min(_EMIT_CHUNK, n - start)
-            yield pd.DataFrame({
-                "snapshot_id": [sid] * size,
-                "url": key[0], "discover_time": key[1], "brand": key[2], "ip_address": key[3],
-                "pulled_at": [pulled] * size,
-            })
+    yield from _emit(key, emitted)
+
+
+def _emit(key: tuple, emitted: list[tuple[int, int, int]]) -> Iterator[pd.DataFrame]:
+    """Frames of at most ``_EMIT_CHUNK`` rows: ``n`` copies of the key per (snapshot, n, pulled ns)."""
+    pieces: list[tuple[int, int, int]] = []
+    size = 0
+    for sid, n, ns in emitted:
+        while n > 0:
+            take = min(n, _EMIT_CHUNK - size)
+            pieces.append((sid, take, ns))
+            size += take
+            n -= take
+            if size == _EMIT_CHUNK:
+                yield _frame(key, pieces)
+                pieces, size = [], 0
+    if pieces:
+        yield _frame(key, pieces)
+
+
+def _frame(key: tuple, pieces: list[tuple[int, int, int]]) -> pd.DataFrame:
+    reps = [p[1] for p in pieces]
+    return pd.DataFrame({
+        "snapshot_id": np.repeat(np.array([p[0] for p in pieces], dtype="int64"), reps),
+        "url": key[0], "discover_time": key[1], "brand": key[2], "ip_address": key[3],
+        "pulled_at": np.repeat(np.array([p[2] for p in pieces], dtype="int64"), reps).astype("datetime64[ns]"),
+    })
 
 
 def new_entries(snapshots: DataFrame, watermark: str = "1 minute") -> DataFrame:
