@@ -74,6 +74,30 @@ def test_knn_matches_brute_force(spark, workdir, metric, weights):
         assert r.pred_label == (0 if w0 >= w.sum() - w0 else 1)
 
 
+def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir, monkeypatch):
+    # One vector carries 150 of 200 training rows, spread over many line-number
+    # buckets, with labels that differ among its copies.
+    monkeypatch.setattr(knn, "LINE_BUCKET", 8)
+    rng = np.random.default_rng(7)
+    dim = len(FEATURE_NAMES)
+    hot = np.full(dim, 1.0)
+    x = np.vstack([np.tile(hot, (150, 1)), rng.random((50, dim)) * 5 + 3])
+    ids = rng.permutation(np.arange(1, 201))
+    y = rng.integers(0, 2, size=200)
+    rows = [(int(ids[i]), int(y[i]), [float(v) for v in x[i]]) for i in range(200)]
+    train = spark.createDataFrame(rows, "line_no long, label int, z array<double>")
+    queries = spark.createDataFrame([(1001, [1.0] * dim), (1002, [1.1] * dim)], "line_no long, z array<double>")
+    path = os.path.join(workdir, "hot_index")
+    knn.save_index(train, path, pivots=4)
+    k = 9
+    got = {r.line_no: r for r in knn.classify(knn.load_index(spark, path), queries, k=k).collect()}
+    for qid, q in ((1001, np.full(dim, 1.0)), (1002, np.full(dim, 1.1))):
+        d = np.sqrt(((x - q) ** 2).sum(axis=1))
+        order = np.lexsort((ids, d))[:k]
+        w0 = float((y[order] == 0).sum())
+        assert got[qid].phishing_score == pytest.approx(w0 / k)
+
+
 def test_saved_tree_scores_identically(spark, workdir):
     df, _, _ = _feature_frame(spark)
     data = classifiers.assemble(df).withColumn("fold", (F.col("line_no") % 3).cast("int"))
