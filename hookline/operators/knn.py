@@ -13,8 +13,7 @@ cells are cut into chunks of bounded size, and queries routed to a cell into
 blocks of bounded size, so no group is unbounded even when one cell holds a
 third of the rows; each block emits only its k best candidates per query.
 Identical training vectors are reduced beforehand to their ``K_MAX`` lowest
-``line_no``s, since no other copy can ever be among the nearest; the cut ranks
-rows only inside line-number buckets.
+``line_no``s, since no other copy can ever be among the nearest.
 """
 
 from __future__ import annotations
@@ -26,15 +25,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hookline.operators.ranking import first_rows
-
 K_MAX = 49
 PIVOTS = 32
 TRAIN_CHUNK = 20_000
 QUERY_BLOCK = 5_000
 EPS = 1e-9
-# Line numbers per bucket when keeping the lowest line numbers of a repeated vector.
-LINE_BUCKET = 65_536
 
 CANDIDATE_SCHEMA = "q long, t long, t_label int, d double"
 
@@ -61,12 +56,10 @@ def save_index(train: DataFrame, path: str, metric: str = "euclidean", pivots: i
     """Index training rows (``line_no``, ``label``, ``z``) into pivot cells and write it to ``path``."""
     spark = train.sparkSession
     base = train.select(F.col("line_no").cast("long"), F.col("label").cast("int"), "z")
-    # The K_MAX lowest line numbers per identical vector, ranked only within
-    # line-number buckets, so a vector shared by a third of the rows is never
-    # sorted in one task.
-    reduced = first_rows(
-        base, groups=["z"], buckets=[F.floor(F.col("line_no") / F.lit(LINE_BUCKET))], order=[F.col("line_no")], limit=K_MAX
-    )
+    # A row_number cut by a literal becomes a partial group limit before the
+    # shuffle, so a vector shared by a third of the rows ships K_MAX rows per map task.
+    w = Window.partitionBy("z").orderBy("line_no")
+    reduced = base.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= K_MAX).drop("__rn")
     distinct = reduced.select("z").distinct().withColumn("__h", F.xxhash64(F.lit(seed), F.col("z")))
     chosen = [list(r["z"]) for r in distinct.orderBy("__h").limit(pivots).collect()]
     if not chosen:

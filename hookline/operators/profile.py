@@ -136,22 +136,14 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*entries)))
 
 
-def url_tokens(labeled: DataFrame, top: int = 200, labels: tuple[int, ...] = tuple(CLASS_NAMES)) -> DataFrame:
-    """Per label, the ``top`` most frequent lower-cased letter tokens (2+ letters) of the URLs.
-
-    Each label's report is a top-k: every partition keeps its best ``top``
-    tokens and only those are merged, so no task sorts all distinct tokens.
-    """
+def url_tokens(labeled: DataFrame, top: int = 200) -> DataFrame:
+    """Per label, the ``top`` most frequent lower-cased letter tokens (2+ letters) of the URLs."""
     tokens = labeled.select("label", F.explode(F.regexp_extract_all(F.col("url"), F.lit(r"\p{L}{2,}"), 0)).alias("t"))
     tokens = tokens.select("label", F.lower("t").alias("token")).filter(~F.col("token").isin(STOP_TOKENS))
     counts = tokens.groupBy("label", "token").agg(F.count(F.lit(1)).alias("occurrences"))
-    order = [F.col("occurrences").desc(), F.col("token").asc()]
-    best = [counts.filter(F.col("label") == F.lit(lab)).orderBy(*order).limit(top) for lab in labels]
-    tops = best[0]
-    for b in best[1:]:
-        tops = tops.unionByName(b)
-    w = Window.partitionBy("label").orderBy(*order)
-    ranked = tops.withColumn("rank", F.row_number().over(w))
+    w = Window.partitionBy("label").orderBy(F.col("occurrences").desc(), F.col("token").asc())
+    # A partial group limit keeps at most ``top`` tokens per label and map task before the shuffle.
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
     return ranked.select(F.col("label").cast("int"), "token", F.col("occurrences").cast("long"), F.col("rank").cast("int"))
 
 

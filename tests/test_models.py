@@ -74,10 +74,9 @@ def test_knn_matches_brute_force(spark, workdir, metric, weights):
         assert r.pred_label == (0 if w0 >= w.sum() - w0 else 1)
 
 
-def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir, monkeypatch):
-    # One vector carries 150 of 200 training rows, spread over many line-number
-    # buckets, with labels that differ among its copies.
-    monkeypatch.setattr(knn, "LINE_BUCKET", 8)
+def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir):
+    # One vector carries 150 of 200 training rows, in shuffled line-number order,
+    # with labels that differ among its copies.
     rng = np.random.default_rng(7)
     dim = len(FEATURE_NAMES)
     hot = np.full(dim, 1.0)
