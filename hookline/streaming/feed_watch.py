@@ -172,7 +172,19 @@ def watch_feed(
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.start()
+    # Timed-out keys emit nothing, so a batch without new files would only expire
+    # state; the next poll's batch (the feed is re-read in full) expires it as well.
+    # The stream copies the session's settings when it starts.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
     if available_now:
         query.awaitTermination()
     return query
