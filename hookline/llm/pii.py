@@ -32,7 +32,7 @@ PATTERNS = {
     "ip": rf"(?<![\w.])(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?P<value>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)",
     "international_phone": r"(?<![\w.])\+\d{1,3}(?P<value>(?:[ .-]?\(?\d{2,5}\)?){2,5})(?!\w)",
-    "card": r"(?<![\w.])(?P<value>\d(?:[ -]?\d){12,18})(?!\w)",
+    "card": r"(?<![\w.])(?P<value>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "social_security": r"(?<![\w-])(?P<value>\d{3}-\d{2}-\d{4})(?![\w-])",
     "bank_account": r"\b(?P<value>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora|Señor|Господин|Госпожа|Κύριος|Κυρία)\.? "
