@@ -28,10 +28,11 @@ from hookline.operators.common import bounded_broadcast
 
 SHINGLE_WORDS = 5
 THRESHOLD = 80  # percent
-HASHES, BAND_HASHES = 128, 4
-BATCH = 32
-MISS = 1e-9
-BLOCK = 256
+# 40 bands of 5 hashes: a pair right at 80 per cent shares none with a probability of 1e-7.
+HASHES, BAND_HASHES = 200, 5
+BATCH = 40
+MISS = 1e-6
+BLOCK = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NUMBERS = np.random.default_rng(20240229).integers(1, 1 << 63, (2, HASHES), dtype="uint64")
 _FACTORS, _SHIFTS = _NUMBERS[0] | np.uint64(1), _NUMBERS[1]
@@ -156,14 +157,17 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 
 
 def _cross_pairs(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs of one bucket but different components; ``members`` has (bucket, id, component)."""
+    """Candidate pairs of one bucket but different components; ``members`` has (band, bucket, id, component).
+
+    A pair that shares several buckets comes from that of its first common band.
+    """
     mixed = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
     ).where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = members.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.select(
-        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "id", "component",
+        F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "band", "id", "component",
         (F.col("own") > F.col("other")).alias("upper"), (F.col("own") == F.col("other")).alias("alone"),
     ).join(classes.select("id", "sketch"), "id")
 
@@ -175,7 +179,10 @@ def _cross_pairs(members: DataFrame, classes: DataFrame, threshold: float) -> Da
         apart = (component[a] != component[b]) & ((ids[a] < ids[b]) | (left is not right))
         a, b = a[apart], b[apart]
         kept = np.concatenate([at + _survive(sketch[a[at : at + 65536]], sketch[b[at : at + 65536]], threshold) for at in range(0, len(a), 65536)] or [a])
-        return np.minimum(ids[a[kept]], ids[b[kept]]), np.maximum(ids[a[kept]], ids[b[kept]])
+        a, b = a[kept], b[kept]
+        common = (sketch[a] == sketch[b]).reshape(len(a), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
+        here = common.argmax(axis=1) == group["band"][0].as_py()
+        return np.minimum(ids[a], ids[b])[here], np.maximum(ids[a], ids[b])[here]
 
     def search(group: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in compare(group)], names=["a", "b"])
@@ -196,7 +203,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = T
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     )
     classes = materialize(classes, "classes")
-    members = classes.select("id", F.explode("bands").alias("bucket"))
+    members = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     pivots = members.groupBy("bucket").agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
     stars = members.join(pivots, "bucket").where("id <> pivot")
     stars = stars.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
@@ -204,7 +211,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = T
     links = materialize(_verify(tried, docs, size, percent), "pivot-links")
     found = components(links)
 
-    placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    placed = members.join(found, "id", "left").select("band", "bucket", "id", F.coalesce("component", "id").alias("component"))
     rest = materialize(_cross_pairs(placed, classes, threshold).join(tried, ["a", "b"], "left_anti"), "cross-pairs")
     more = _verify(rest, docs, size, percent)
     found = components(found.toDF("a", "b").union(more))
