@@ -81,7 +81,8 @@ def read_verdicts(df: DataFrame) -> DataFrame:
     checked = F.when(label.isin(0, 1), label.cast("int")).otherwise(
         F.raise_error(F.concat(F.lit("verdict label is not 0 or 1: "), F.coalesce(label.cast("string"), F.lit("null"))))
     )
-    return df.select(strip("url").alias("url"), checked.cast("int").alias("label"))
+    # The filter keeps every row; unlike a column, no query can leave it out.
+    return df.filter(checked.isNotNull()).select(strip("url").alias("url"), label.cast("int").alias("label"))
 
 
 def dedupe_first(df: DataFrame, key: str, order: str, value_cols: list[str]) -> DataFrame:

@@ -57,7 +57,7 @@ _STORES: dict[str, str] = {}
 
 def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
     """Feature rows split 80/20 per class, folds on train, standardized, weighted; checkpointed."""
-    key = f"{tables}|{seed}"
+    key = f"{spark.sparkContext.applicationId}|{tables}|{seed}"
     if key in _PREPARED:
         return _PREPARED[key]
     rows = feature_rows(spark, tables)
@@ -83,9 +83,10 @@ def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
 
 
 def model_store(spark: SparkSession, tables: str) -> str:
-    if tables not in _STORES:
-        _STORES[tables] = scratch_path(spark, "models")
-    return _STORES[tables]
+    key = f"{spark.sparkContext.applicationId}|{tables}"
+    if key not in _STORES:
+        _STORES[key] = scratch_path(spark, "models")
+    return _STORES[key]
 
 
 def _model_path(spark: SparkSession, tables: str, name: str) -> str:
@@ -228,8 +229,13 @@ def _all_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows, accuracy and phishing ROC area of every classifier on the test and evaluation sets."""
-    return metrics.model_scores(_all_scores(spark, tables), ["model", "set"]).select(
+    """Rows, accuracy and phishing ROC area of every classifier on the test and evaluation sets.
+
+    The metrics read the scores several times, so every model scores its rows once into a table.
+    """
+    path = scratch_path(spark, "scores")
+    _all_scores(spark, tables).write.parquet(path)
+    return metrics.model_scores(spark.read.parquet(path), ["model", "set"]).select(
         "model", "set", F.col("rows").cast("long"), "accuracy", "auc"
     )
 

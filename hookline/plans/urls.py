@@ -147,7 +147,7 @@ def export_evaluation_urls(spark: SparkSession, tables: str, target: str | None
 def write_by_label(spark: SparkSession, tables: str, phishing_out: str | None = None, legitimate_out: str | None = None) -> DataFrame:
     """Append clean label-0 rows to the phishing output and label-1 rows to the legitimate one.
 
-    Returns the rows written per label, counted from the outputs.
+    Returns the rows that this run wrote per label.
     """
     written = _split_by_class(spark, tables, phishing_out, legitimate_out)
     return written.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
@@ -158,15 +158,15 @@ def _split_by_class(spark: SparkSession, tables: str, phishing_out: str | None,
     p_out = phishing_out or scratch_path(spark, "phishing")
     l_out = legitimate_out or scratch_path(spark, "legitimate")
     staged = clean.checkpoint()
-    files.append_table(staged.filter(F.col("label") == 0), p_out, "parquet")
-    files.append_table(staged.filter(F.col("label") == 1), l_out, "parquet")
-    return spark.read.parquet(p_out).unionByName(spark.read.parquet(l_out))
+    for label, path in ((0, p_out), (1, l_out)):
+        files.append_table(staged.filter(F.col("label") == label).select("url", "label"), path, "parquet")
+    return staged
 
 
 def split_labeled_by_class(
     spark: SparkSession, tables: str, phishing_out: str | None = None, legitimate_out: str | None = None
 ) -> DataFrame:
-    """Clean the list, write each class to its own output and return the union of both outputs."""
+    """Clean the list, write each class to its own output and return the rows written."""
     written = _split_by_class(spark, tables, phishing_out, legitimate_out)
     return written.select("line_no", "url", "label")
 
