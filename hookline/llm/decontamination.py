@@ -62,7 +62,7 @@ class WindowHasher:
 
     def hashes(self, tokens: list[str], width: int) -> np.ndarray:
         known = self.known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for t in tokens:
             if t not in known:

@@ -46,7 +46,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     words, all of them are one shingle; without any, there is none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(_words) > 600_000:
+    if len(_words) > 250_000:
         _words.clear()
     for w in words:
         if w not in _words:

@@ -20,7 +20,7 @@ _PIECE = re.compile(rf"[ \n]*[{_LETTERS}]+(?=[ \n!-/:-@\[-`{{-~]|\Z)|[ \n]*[^ \n
 # White space that does not cut reliably; texts holding it are encoded whole.
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85᠎]")
 # Characters of distinct pieces a worker remembers before it starts afresh.
-CACHE_CHARS = 60_000_000
+CACHE_CHARS = 40_000_000
 _PIECE_OVERHEAD = 100
 
 

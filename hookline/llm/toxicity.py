@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hookline.llm.common import map_rows, materialize
 
 # Labelled rows that stems are learned from, at most about this many.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 10_000
 STEM_LENGTHS = range(3, 13)
 MIN_SUPPORT = 4
 MIN_PRECISION = 0.8
@@ -147,7 +147,7 @@ def _count_signs(sample: DataFrame, among: frozenset[tuple[str, int]] | None) ->
         found = Counter(s for words in part["words"] for s in _signs(words) if among is None or s in among)
         return {"stem": [s for s, _ in found], "n": [n for _, n in found], "texts": list(found.values())}
 
-    counted = map_rows(sample, count, "stem string, n int, texts long").groupBy("stem", "n").agg(F.sum("texts").alias("texts"))
+    counted = map_rows(sample, count, "stem string, n int, texts long", 128).groupBy("stem", "n").agg(F.sum("texts").alias("texts"))
     if among is None:
         counted = counted.where(F.col("texts") >= MIN_SUPPORT)
     return {(r["stem"], r["n"]): r["texts"] for r in counted.collect()}
