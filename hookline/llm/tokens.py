@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +21,12 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECE = re.compile(rf"[ \n]*[{_LETTERS}]+(?=[ \n!-/:-@\[-`{{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 # White space that does not cut reliably; texts holding it are encoded whole.
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85᠎]")
+# A word that the split pattern leaves whole, and made-up samples of such words.
+_WORD = re.compile(rf" ?[{_LETTERS}]+")
+_SAMPLES = ["a", " Words", "Über", " naïvely", " THE", "xqzjk", " Ça"]
+# The printable stand-ins of bytes in byte-level vocabularies: printable bytes stand for themselves.
+_PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_STAND_INS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 # Characters of distinct pieces a worker remembers before it starts afresh.
 CACHE_CHARS = 40_000_000
 _PIECE_OVERHEAD = 100
@@ -44,11 +52,34 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
         self._size = 0
+        # How the vocabulary's model sees a word; none, if no way gives the same ids for the samples.
+        ways: tuple[Callable[[str], str], ...] = (lambda w: w, lambda w: w.strip().lower())
+        want = self._encode_whole(_SAMPLES)
+        self._view = next((v for v in ways if [self._encode_word(w, v) for w in _SAMPLES] == want), None)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _encode_word(self, word: str, view: Callable[[str], str]) -> bytes:
+        """Ids of one word by the model alone, without normalizing and splitting."""
+        units = view(word).encode().decode("latin-1").translate(_STAND_INS)
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(units)]).tobytes()
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; none for pieces with other white space."""
+        rest = pieces
+        if self._view:
+            rest = []
+            for piece in pieces:
+                if _WORD.fullmatch(piece):
+                    self._known[piece] = self._encode_word(piece, self._view)
+                else:
+                    rest.append(piece)
+        for piece, ids in zip(rest, self._encode_whole(rest)):
+            self._known[piece] = None if _OTHER_SPACE.search(piece) else ids
+        self._size += sum(map(len, pieces)) + _PIECE_OVERHEAD * len(pieces)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
         if self._size > CACHE_CHARS:
@@ -56,9 +87,7 @@ class Encoder:
         known = self._known
         cut = [_PIECE.findall(t) if t else [] for t in texts]
         new = list({p for pieces in cut for p in pieces if p not in known})
-        for piece, ids in zip(new, self._encode_whole(new)):
-            known[piece] = None if _OTHER_SPACE.search(piece) else ids
-            self._size += len(piece) + _PIECE_OVERHEAD
+        self._encode_pieces(new)
         out = []
         for text, pieces in zip(texts, cut):
             try:
