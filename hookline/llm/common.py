@@ -32,6 +32,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_cache: list = ["", {}]
+
+
+def worker_cache(kind: str) -> dict:
+    """What this Python worker keeps between tasks for one kind of work; asking for another kind frees it."""
+    if _cache[0] != kind:
+        _cache[:] = [kind, {}]
+    return _cache[1]
+
+
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z and nothing else."""
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
@@ -52,6 +62,7 @@ def map_rows(
             for at in range(0, batch.num_rows, rows):
                 out = handle(batch.slice(at, rows).to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -78,5 +89,6 @@ def map_groups(
             rest = rest.slice(at)  # its last group may go on
         if rest is not None and rest.num_rows:
             yield handle(rest)
+        pa.default_memory_pool().release_unused()
 
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import map_groups, map_rows, materialize
+from hookline.llm.common import map_groups, map_rows, materialize, worker_cache
 from hookline.llm.graph import components
 from hookline.operators.common import bounded_broadcast
 
@@ -33,10 +33,10 @@ HASHES, BAND_HASHES = 200, 5
 BATCH = 40
 MISS = 1e-6
 BLOCK = 512
+PAIRS_AT_ONCE = 16384
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NUMBERS = np.random.default_rng(20240229).integers(1, 1 << 63, (2, HASHES), dtype="uint64")
 _FACTORS, _SHIFTS = _NUMBERS[0] | np.uint64(1), _NUMBERS[1]
-_words: dict[bytes, int] = {}
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -46,12 +46,13 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     words, all of them are one shingle; without any, there is none.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(_words) > 250_000:
-        _words.clear()
+    known = worker_cache("shingles")
+    if len(known) > 250_000:
+        known.clear()
     for w in words:
-        if w not in _words:
-            _words[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-    values = np.fromiter((_words[w] for w in words), "uint64", len(words))
+        if w not in known:
+            known[w] = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
+    values = np.fromiter((known[w] for w in words), "uint64", len(words))
     size = min(size, len(values))
     if not size:
         return values
@@ -172,17 +173,20 @@ def _cross_pairs(members: DataFrame, classes: DataFrame, threshold: float) -> Da
     ).join(classes.select("id", "sketch"), "id")
 
     def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+        ids, component, band = group["id"].to_numpy(), group["component"].to_numpy(), group["band"][0].as_py()
         sketch, upper = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy()
         left, right = (np.arange(len(ids)),) * 2 if group["alone"][0].as_py() else (np.flatnonzero(upper), np.flatnonzero(~upper))
         a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
         apart = (component[a] != component[b]) & ((ids[a] < ids[b]) | (left is not right))
         a, b = a[apart], b[apart]
-        kept = np.concatenate([at + _survive(sketch[a[at : at + 65536]], sketch[b[at : at + 65536]], threshold) for at in range(0, len(a), 65536)] or [a])
-        a, b = a[kept], b[kept]
-        common = (sketch[a] == sketch[b]).reshape(len(a), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
-        here = common.argmax(axis=1) == group["band"][0].as_py()
-        return np.minimum(ids[a], ids[b])[here], np.maximum(ids[a], ids[b])[here]
+        found = [a[:0]]
+        for at in range(0, len(a), PAIRS_AT_ONCE):
+            left, right = sketch[a[at : at + PAIRS_AT_ONCE]], sketch[b[at : at + PAIRS_AT_ONCE]]
+            kept = _survive(left, right, threshold)
+            common = (left[kept] == right[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
+            found.append(at + kept[common.argmax(axis=1) == band])
+        a, b = (ids[x[np.concatenate(found)]] for x in (a, b))
+        return np.minimum(a, b), np.maximum(a, b)
 
     def search(group: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in compare(group)], names=["a", "b"])

@@ -16,6 +16,8 @@ from collections.abc import Callable
 import numpy as np
 from tokenizers import Tokenizer
 
+from hookline.llm.common import worker_cache
+
 # A run of Latin letters up to white space or ASCII punctuation, else everything up to white space.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PIECE = re.compile(rf"[ \n]*[{_LETTERS}]+(?=[ \n!-/:-@\[-`{{-~]|\Z)|[ \n]*[^ \n]+|[ \n]+")
@@ -97,12 +99,9 @@ class Encoder:
         return out
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary, kept between its tasks."""
-    key = hash(vocabulary)
-    if key not in _encoders:
-        _encoders[key] = Encoder(vocabulary)
-    return _encoders[key]
+    encoders = worker_cache("encoders")
+    if vocabulary not in encoders:
+        encoders[vocabulary] = Encoder(vocabulary)
+    return encoders[vocabulary]
