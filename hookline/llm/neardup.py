@@ -9,7 +9,8 @@ soon as the posterior probability that its similarity reaches the threshold fall
 Large groups must not be expanded into all their pairs. First every member of a band's
 bucket is compared with one pivot, another one in each band, which connects nearly all
 of a group. Then only pairs are compared whose components still differ, in blocks that
-split large buckets over many tasks. Pairs inside one component cannot change it.
+split large buckets over many tasks. They are verified there, and only links that join
+components come out. Pairs inside one component cannot change it.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ THRESHOLD = 80  # percent
 HASHES, BAND_HASHES = 200, 5
 BATCH = 40
 MISS = 1e-6
-BLOCK = 512
+BLOCK = 1024
 PAIRS_AT_ONCE = 16384
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NUMBERS = np.random.default_rng(20240229).integers(1, 1 << 63, (2, HASHES), dtype="uint64")
@@ -134,15 +135,20 @@ def _screen(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame
     return map_rows(both, screen, "a long, b long", 4096)
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    asked = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def _sets(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """(id, set) with the full shingle set of each document in ``ids`` (one column)."""
+    asked = bounded_broadcast(ids.toDF("doc_id").distinct())
 
     def gather(rows: dict[str, list]) -> dict[str, list]:
         return {"id": rows["doc_id"], "set": [shingles(t, size).tobytes() for t in rows["text"]]}
 
     sets = map_rows(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), gather, "id long, set binary")
-    sets = materialize(sets, "shingle-sets")
+    return materialize(sets, "shingle-sets")
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the threshold."""
+    sets = _sets(pairs.select(F.explode(F.array("a", "b"))), docs, size)
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right")
 
     def verify(rows: dict[str, list]) -> dict[str, list]:
@@ -157,10 +163,58 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return map_rows(both, verify, "a long, b long")
 
 
-def _cross_pairs(members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs of one bucket but different components; ``members`` has (band, bucket, id, component).
+def _candidates(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of a block's pairs that lie in different components and pass the signature test, by first row.
 
-    A pair that shares several buckets comes from that of its first common band.
+    A pair that shares several buckets is reported for that of its first common band only.
+    """
+    ids, component, band = group["id"].to_numpy(), group["component"].to_numpy(), group["band"][0].as_py()
+    sketch, upper = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy()
+    left, right = (np.arange(len(ids)),) * 2 if group["alone"][0].as_py() else (np.flatnonzero(upper), np.flatnonzero(~upper))
+    a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
+    apart = (component[a] != component[b]) & ((ids[a] < ids[b]) | (left is not right))
+    a, b = a[apart], b[apart]
+    found = [a[:0]]
+    for at in range(0, len(a), PAIRS_AT_ONCE):
+        left, right = sketch[a[at : at + PAIRS_AT_ONCE]], sketch[b[at : at + PAIRS_AT_ONCE]]
+        kept = _survive(left, right, threshold)
+        common = (left[kept] == right[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
+        found.append(at + kept[common.argmax(axis=1) == band])
+    found = np.concatenate(found)
+    return a[found], b[found]
+
+
+def _joining_links(group: pa.Table, threshold: float, percent: int) -> tuple[list[int], list[int]]:
+    """Verified links (a, b) that join a block's components: one for each two that meet, not one for each pair."""
+    a, b = _candidates(group, threshold)
+    ids, component = group["id"].to_numpy(), group["component"].to_numpy().copy()
+    sets = [np.frombuffer(x, "uint64") for x in group["set"].to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    links: tuple[list[int], list[int]] = ([], [])
+    firsts, starts = np.unique(a, return_index=True)
+    for x, others in zip(firsts, np.split(b, starts[1:])):
+        others = others[component[others] != component[x]]
+        if not len(others):
+            continue
+        held = np.zeros(len(values), bool)
+        held[place[ends[x] - sizes[x] : ends[x]]] = True
+        shared = np.add.reduceat(held[place], ends - sizes, dtype="int64")[others]
+        others = others[100 * shared >= percent * (sizes[x] + sizes[others] - shared)]
+        met, first = np.unique(component[others], return_index=True)
+        links[0].extend([ids[x]] * len(met))
+        links[1].extend(ids[others[first]])
+        component[np.isin(component, met)] = component[x]
+    return links
+
+
+def _cross_links(members: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between components that share buckets; ``members`` has (band, bucket, id, component).
+
+    Large buckets are compared in pairs of blocks. A first pass over the signatures finds
+    the members that have a candidate at all; only these meet again with their full sets.
+    Pairs never leave their block: what comes out are the links that join components.
     """
     mixed = members.groupBy("bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
@@ -171,27 +225,18 @@ def _cross_pairs(members: DataFrame, classes: DataFrame, threshold: float) -> Da
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "band", "id", "component",
         (F.col("own") > F.col("other")).alias("upper"), (F.col("own") == F.col("other")).alias("alone"),
     ).join(classes.select("id", "sketch"), "id")
+    columns = ["group", "band", "id", "component", "upper", "alone", "sketch"]
 
-    def compare(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, component, band = group["id"].to_numpy(), group["component"].to_numpy(), group["band"][0].as_py()
-        sketch, upper = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy()
-        left, right = (np.arange(len(ids)),) * 2 if group["alone"][0].as_py() else (np.flatnonzero(upper), np.flatnonzero(~upper))
-        a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-        apart = (component[a] != component[b]) & ((ids[a] < ids[b]) | (left is not right))
-        a, b = a[apart], b[apart]
-        found = [a[:0]]
-        for at in range(0, len(a), PAIRS_AT_ONCE):
-            left, right = sketch[a[at : at + PAIRS_AT_ONCE]], sketch[b[at : at + PAIRS_AT_ONCE]]
-            kept = _survive(left, right, threshold)
-            common = (left[kept] == right[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
-            found.append(at + kept[common.argmax(axis=1) == band])
-        a, b = (ids[x[np.concatenate(found)]] for x in (a, b))
-        return np.minimum(a, b), np.maximum(a, b)
+    def screen(group: pa.Table) -> pa.RecordBatch:
+        rows = group.select(columns).take(np.unique(np.concatenate(_candidates(group, percent / 100)))).combine_chunks()
+        return pa.RecordBatch.from_arrays([pa.array(rows[c].to_pylist(), rows[c].type) for c in columns], names=columns)
 
-    def search(group: pa.Table) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in compare(group)], names=["a", "b"])
+    def link(group: pa.Table) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _joining_links(group, percent / 100, percent)], names=["a", "b"])
 
-    return map_groups(placed, "group", search, "a long, b long").distinct()
+    schema = "group long, band int, id long, component long, upper boolean, alone boolean, sketch binary"
+    left = materialize(map_groups(placed, "group", screen, schema), "cross-members")
+    return map_groups(left.join(_sets(left.select("id"), docs, size), "id"), "group", link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = THRESHOLD) -> DataFrame:
@@ -216,9 +261,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = T
     found = components(links)
 
     placed = members.join(found, "id", "left").select("band", "bucket", "id", F.coalesce("component", "id").alias("component"))
-    rest = materialize(_cross_pairs(placed, classes, threshold).join(tried, ["a", "b"], "left_anti"), "cross-pairs")
-    more = _verify(rest, docs, size, percent)
-    found = components(found.toDF("a", "b").union(more))
+    found = components(found.toDF("a", "b").union(_cross_links(placed, classes, docs, size, percent)))
 
     joined = classes.select("digest", "id").join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
