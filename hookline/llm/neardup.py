@@ -212,15 +212,26 @@ def _joining_links(group: pa.Table, threshold: float, percent: int) -> tuple[lis
 def _cross_links(members: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between components that share buckets; ``members`` has (band, bucket, id, component).
 
-    Large buckets are compared in pairs of blocks. A first pass over the signatures finds
+    Large buckets are compared in pairs of blocks. Members of a bucket's largest component
+    have blocks of their own, which meet only those of the others. A first pass over the signatures finds
     the members that have a candidate at all; only these meet again with their full sets.
     Pairs never leave their block: what comes out are the links that join components.
     """
-    mixed = members.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
-    ).where("low <> high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = members.join(mixed, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(mixed.where("low <> high").select("bucket"), "bucket")
+    counts = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("mains"), F.sum("n").alias("size")
+    )
+    small = F.col("size") <= BLOCK
+    blocks = counts.select(
+        "bucket", "main", F.when(small, 1).otherwise(F.ceil((F.col("size") - F.col("mains")) / BLOCK)).cast("int").alias("rest"),
+        F.when(small, 0).otherwise(F.ceil(F.col("mains") / BLOCK)).cast("int").alias("main_blocks"),
+    )
+    in_main = (F.col("component") == F.col("main")) & (F.col("main_blocks") > 0)
+    number = F.abs(F.xxhash64("id") % (1 << 31))
+    own = F.when(in_main, F.col("rest") + number % F.greatest("main_blocks", F.lit(1))).otherwise(number % F.col("rest")).cast("int")
+    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("main_blocks")) - 1
+    placed = members.join(blocks, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     placed = placed.select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "band", "id", "component",
         (F.col("own") > F.col("other")).alias("upper"), (F.col("own") == F.col("other")).alias("alone"),

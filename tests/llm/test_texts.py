@@ -119,6 +119,19 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_large_group_split_into_blocks(spark, monkeypatch):
+    """Copies changed so differently that many pairs lie just below the threshold."""
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = [" ".join(rng.choice("xyz") + w if rng.random() < k / 1000 else w for w in base) for k in range(150)]
+    sets = {k: set(zip(t.split(), t.split()[1:])) for k, t in enumerate(texts)}
+    expected = _components(sets, 80)
+    assert 10 < len(set(expected.values())) < 140
+    rows = neardup.near_duplicates(documents(spark, texts), 2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(5)
     ids = rng.integers(0, 40, 3000)
