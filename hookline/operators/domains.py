@@ -86,6 +86,11 @@ def _candidate(lower_labels: Column, n: Column, d: int) -> Column:
     return F.when(n >= d, F.array_join(F.slice(lower_labels, -d, d), "."))
 
 
+def url_host(url: Column) -> Column:
+    """The host whose suffix is split, with every kind of label dot written as '.'."""
+    return F.regexp_replace(suffix_host(url), _DOTS, ".")
+
+
 def split_domains(df: DataFrame, url_col: str, rules: DataFrame, prefix: str = "") -> DataFrame:
     """Add ``subdomain``, ``domain`` and ``suffix`` columns for the URL column.
 
@@ -96,8 +101,7 @@ def split_domains(df: DataFrame, url_col: str, rules: DataFrame, prefix: str = "
     depth = max_key_depth + 1
 
     tmp = "__sd_"
-    host = suffix_host(F.col(url_col))
-    out = df.withColumn(f"{tmp}host", F.regexp_replace(host, _DOTS, "."))
+    out = df.withColumn(f"{tmp}host", url_host(F.col(url_col)))
     labels = F.split(F.col(f"{tmp}host"), r"\.", -1)
     out = out.withColumn(f"{tmp}labels", labels)
     out = out.withColumn(f"{tmp}lower", F.transform(F.col(f"{tmp}labels"), lambda x: F.lower(x)))
