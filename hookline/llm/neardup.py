@@ -169,19 +169,22 @@ def _candidates(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
     A pair that shares several buckets is reported for that of its first common band only.
     """
     ids, component, band = group["id"].to_numpy(), group["component"].to_numpy(), group["band"][0].as_py()
-    sketch, upper = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy()
-    left, right = (np.arange(len(ids)),) * 2 if group["alone"][0].as_py() else (np.flatnonzero(upper), np.flatnonzero(~upper))
-    a, b = (x.ravel() for x in np.meshgrid(left, right, indexing="ij"))
-    apart = (component[a] != component[b]) & ((ids[a] < ids[b]) | (left is not right))
-    a, b = a[apart], b[apart]
-    found = [a[:0]]
-    for at in range(0, len(a), PAIRS_AT_ONCE):
-        left, right = sketch[a[at : at + PAIRS_AT_ONCE]], sketch[b[at : at + PAIRS_AT_ONCE]]
-        kept = _survive(left, right, threshold)
-        common = (left[kept] == right[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
-        found.append(at + kept[common.argmax(axis=1) == band])
-    found = np.concatenate(found)
-    return a[found], b[found]
+    sketch, upper, alone = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy(), group["alone"][0].as_py()
+    left, right = (np.arange(len(ids)),) * 2 if alone else (np.flatnonzero(upper), np.flatnonzero(~upper))
+    found = [(left[:0], left[:0])]
+    step = max(1, PAIRS_AT_ONCE // max(1, len(right)))
+    for at in range(0, len(left), step):
+        a, b = (x.ravel() for x in np.meshgrid(left[at : at + step], right, indexing="ij"))
+        apart = component[a] != component[b]
+        if alone:
+            apart &= ids[a] < ids[b]
+        a, b = a[apart], b[apart]
+        one, other = sketch[a], sketch[b]
+        kept = _survive(one, other, threshold)
+        common = (one[kept] == other[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
+        kept = kept[common.argmax(axis=1) == band]
+        found.append((a[kept], b[kept]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def _joining_links(group: pa.Table, threshold: float, percent: int) -> tuple[list[int], list[int]]:
