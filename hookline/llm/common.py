@@ -14,6 +14,9 @@ from hookline.sources.tables import read_table
 
 # Rows handled together inside a task, so that very long texts never pile up.
 BATCH_ROWS = 512
+# Bytes that Spark hands a Python worker at once. Its default of 64 MB is held several times over,
+# on both sides, while a batch of texts is converted.
+BATCH_BYTES = 8 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +35,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let this session hand Python workers at most ``BATCH_BYTES`` at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 _cache: list = ["", {}]
 
 
@@ -55,6 +63,7 @@ def map_rows(
     ``handle`` maps input columns (as Python lists) to output columns (lists or
     arrays); it may return any number of rows.
     """
+    bound_batches(df.sparkSession)
     arrow = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

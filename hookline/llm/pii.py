@@ -14,10 +14,11 @@ import hmac
 import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import map_rows
+from hookline.llm.common import bound_batches, map_rows
 
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -211,11 +212,12 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data and secrets in ``text`` replaced, and ``n_chars`` with it where there is one."""
     surrogates: list[Surrogates] = []
 
-    @F.pandas_udf("string")
-    def replace(texts):
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array) -> pa.Array:
         if not surrogates:
             surrogates.append(Surrogates(key.encode()))
-        return texts.map(lambda t: replace_entities(t, surrogates[0])[0])
+        return pa.array([replace_entities(t, surrogates[0])[0] for t in texts.to_pylist()], pa.string())
 
+    bound_batches(docs.sparkSession)
     done = docs.withColumn("text", replace("text"))
     return done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else done

@@ -18,10 +18,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import map_rows, materialize
+from hookline.llm.common import bound_batches, map_rows, materialize
 
 # Labelled rows that stems are learned from, at most about this many.
 TRAINING_ROWS = 10_000
@@ -186,8 +187,9 @@ def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = THRESHOLD)
     """``docs`` without rows whose text scores at least ``threshold``; all columns stay."""
     heads = grammar.heads()
 
-    @F.pandas_udf("double")
-    def score(texts):
-        return texts.map(lambda t: score_text(t, grammar, heads))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([score_text(t, grammar, heads) for t in texts.to_pylist()], pa.float64())
 
+    bound_batches(docs.sparkSession)
     return docs.where(score("text") < threshold)
