@@ -28,7 +28,7 @@ def feed_new_entries_stream(spark: SparkSession, tables: str, base: str | None =
     log = f"{root}/log"
     if not files.exists(spark, log):
         files.write_header_only(spark, FEED_LOG_COLUMNS, log)
-    feed_watch.watch_feed(spark, table_glob(tables, FEED_SNAPSHOTS), f"{root}/out", log, f"{root}/checkpoint")
+    feed_watch.watch_feed(spark, table_glob(tables, FEED_SNAPSHOTS), f"{root}/out", log, f"{root}/checkpoint", final=True)
     return feed_watch.read_emitted(spark, f"{root}/out")
 
 

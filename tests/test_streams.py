@@ -47,6 +47,62 @@ def test_feed_stream_matches_batch_across_restart(spark, workdir):
     assert {r.discover_time for r in req.collect()} == {"26/10/25 02:30:00"}
 
 
+def _watch_runs(spark, workdir, runs, final=True, **options):
+    """Land (snapshot, piece, urls) run by run, watch after each; returns what was emitted and the batch diff."""
+    source, out, log, ck = (os.path.join(workdir, n) for n in ("landing", "out", "log", "ck"))
+    files.write_header_only(spark, ["url", "discover_time", "brand", "first_seen"], log)
+    for n, landed in enumerate(runs, start=1):
+        for sid, piece, urls in landed:
+            _snapshot(spark, sid, urls).coalesce(1).write.parquet(os.path.join(source, f"snapshot={sid:05d}-{piece}"))
+        feed_watch.watch_feed(spark, source + "/*", out, log, ck, final=final and n == len(runs), **options)
+    whole = cleaning.normalize_strings(spark.read.parquet(source + "/*"), cleaning.FEED_COLUMNS)
+    got, want = (sorted((r.snapshot_id, r.url) for r in df.collect()) for df in (feed_watch.read_emitted(spark, out), feeds.snapshot_diff(whole)))
+    assert files.read_csv(spark, log, multiline=False).count() == len(got)
+    return got, want
+
+
+def test_feed_snapshot_in_pieces(spark, workdir):
+    # Snapshot 2 lands in two files, the second one after snapshot 3.
+    landed = [(1, "a", ["a", "b"]), (2, "a", ["a"]), (3, "a", ["a", "b", "c"]), (2, "b", ["b", "d"])]
+    got, want = _watch_runs(spark, workdir, [landed], max_files_per_trigger=1)
+    assert got == want == [(2, "d"), (3, "c")]
+
+
+def test_feed_snapshot_that_comes_late(spark, workdir):
+    runs = [[(1, "a", ["a"]), (3, "a", ["a", "b", "c"]), (4, "a", ["c", "d"])], [(2, "a", ["a", "b"])]]
+    got, want = _watch_runs(spark, workdir, runs)
+    assert got == want == [(2, "b"), (3, "c"), (4, "d")]
+
+
+def test_feed_gap_that_never_closes(spark, workdir):
+    got, want = _watch_runs(spark, workdir, [[(1, "a", ["a"]), (3, "a", ["a", "b"])]])
+    assert got == want == [(3, "a"), (3, "b")]
+
+
+def test_feed_write_cut_short_is_ignored(spark, workdir):
+    out = os.path.join(workdir, "out")
+    # Rows of an earlier try whose record was never written.
+    _snapshot(spark, 2, ["x"]).drop("pulled_at").write.parquet(f"{out}/emitted/step=0000000000-lost")
+    _snapshot(spark, 1, ["b"]).write.parquet(f"{out}/snapshots/piece=0000000000-lost")
+    got, want = _watch_runs(spark, workdir, [[(1, "a", ["a"]), (2, "a", ["a", "b"])]])
+    assert got == want == [(2, "b")]
+
+
+def test_running_watcher_waits_for_growing_snapshots(spark, workdir):
+    out, log = os.path.join(workdir, "out"), os.path.join(workdir, "log")
+    polls = [[(1, ["a"]), (2, ["a"])], [(2, ["b"]), (3, ["b", "c"])], [(4, ["c"])]]
+    seen = []
+    for n, poll in enumerate(polls):
+        batch = _snapshot(spark, *poll[0])
+        for sid, urls in poll[1:]:
+            batch = batch.union(_snapshot(spark, sid, urls))
+        for _ in range(2):  # the second time as after a failure
+            growing = feed_watch.store_rows(batch, n, out)
+            feed_watch.emit_new_entries(spark, out, log, cleaning.FEED_COLUMNS, growing=growing)
+        seen.append(sorted((r.snapshot_id, r.url) for r in feed_watch.read_emitted(spark, out).collect()))
+    assert seen == [[], [(2, "b")], [(2, "b"), (3, "c")]]
+
+
 def test_lookup_stream_matches_batch(spark, workdir):
     source = os.path.join(workdir, "posts")
     entries = spark.createDataFrame(
