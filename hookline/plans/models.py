@@ -27,7 +27,6 @@ from hookline.operators import classifiers as clf
 from hookline.operators import knn, metrics, splits
 from hookline.plans.profiling import feature_rows
 from hookline.session import scratch_path
-from hookline.sources import files
 
 # Candidates per random search in the registered jobs.
 SEARCH_BUDGET = {"logistic": 4, "svm": 3, "tree": 6, "forest": 2, "boosted": 1}
@@ -52,7 +51,8 @@ def _vectors(df: DataFrame, std: clf.Standardizer) -> DataFrame:
 
 
 _PREPARED: dict[str, Prepared] = {}
-_STORES: dict[str, str] = {}
+# Folders of completely saved models, by application, tables and name.
+_SAVED: dict[tuple[str, str, str], str] = {}
 
 
 def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
@@ -82,37 +82,33 @@ def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
     return prepared
 
 
-def model_store(spark: SparkSession, tables: str) -> str:
-    key = f"{spark.sparkContext.applicationId}|{tables}"
-    if key not in _STORES:
-        _STORES[key] = scratch_path(spark, "models")
-    return _STORES[key]
-
+def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int | None = None, seed: int = SEED) -> str:
+    """Tune and refit one classifier, save it to a new folder; returns its path.
 
-def _model_path(spark: SparkSession, tables: str, name: str) -> str:
-    return f"{model_store(spark, tables)}/{name}"
+    A model is reused only once it has been saved whole.
+    """
+    key = (spark.sparkContext.applicationId, tables, name)
+    if key not in _SAVED:
+        path = scratch_path(spark, f"model-{name}")
+        _fit_to(spark, tables, name, path, n_iter, seed)
+        _SAVED[key] = path
+    return _SAVED[key]
 
 
-def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int | None = None, seed: int = SEED) -> str:
-    """Tune and refit one classifier, save it to the model store; returns its path."""
-    path = _model_path(spark, tables, name)
-    if files.exists(spark, path):
-        return path
+def _fit_to(spark: SparkSession, tables: str, name: str, path: str, n_iter: int | None, seed: int) -> None:
     p = prepare(spark, tables, seed)
     if name == "naive_bayes":
-        model = clf.fit_naive_bayes(p.train)
-        model.coalesce(1).write.parquet(path)
-        return path
+        clf.fit_naive_bayes(p.train).coalesce(1).write.parquet(path)
+        return
     if name == "knn":
         knn.save_index(p.train, path)
-        return path
+        return
     spec = clf.model_specs(p.n_train)[name]
     budget = n_iter if n_iter is not None else SEARCH_BUDGET.get(name, clf.DEFAULT_N_ITER)
     result = clf.random_search(spec, p.train, n_iter=budget, seed=seed)
     result.model.save(f"{path}/pipeline")
     meta = {"params": result.params, "fold_scores": result.fold_scores, "score": spec.score}
     spark.createDataFrame([(json.dumps(meta, default=str),)], "meta string").coalesce(1).write.text(f"{path}/meta")
-    return path
 
 
 def score_saved(spark: SparkSession, tables: str, name: str, df: DataFrame) -> DataFrame:

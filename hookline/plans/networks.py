@@ -45,13 +45,15 @@ class Encoded:
     vocab_size: int
 
 
-_ENCODED: dict[str, Encoded] = {}
-_TRAINED: dict[tuple[str, str], tuple[str, list[dict], int]] = {}
+# By application, so that a new session never gets the tables of a stopped one.
+_ENCODED: dict[tuple[str, str], Encoded] = {}
+_TRAINED: dict[tuple[str, str, str], tuple[str, list[dict], int]] = {}
 
 
 def encoded(spark: SparkSession, tables: str) -> Encoded:
-    if tables in _ENCODED:
-        return _ENCODED[tables]
+    key = (spark.sparkContext.applicationId, tables)
+    if key in _ENCODED:
+        return _ENCODED[key]
     rows = network_splits(spark, tables).checkpoint()
     net_train = rows.filter(F.col("part") == "net_train")
     seq_len = int(sequences.sequence_length(net_train).collect()[0]["seq_len"])
@@ -59,7 +61,7 @@ def encoded(spark: SparkSession, tables: str) -> Encoded:
     vocab_size = int(vocab.agg(F.max("id")).collect()[0][0] or 1) + 1
     enc = sequences.encode_chars(rows, vocab, seq_len).checkpoint()
     result = Encoded(enc, vocab, seq_len, vocab_size)
-    _ENCODED[tables] = result
+    _ENCODED[key] = result
     return result
 
 
@@ -81,7 +83,7 @@ def encode_chars(spark: SparkSession, tables: str) -> DataFrame:
 
 def trained(spark: SparkSession, tables: str, kind: str) -> tuple[str, list[dict], int]:
     """Train (once per run) and save a network; returns (weights path, history, best epoch)."""
-    key = (tables, kind)
+    key = (spark.sparkContext.applicationId, tables, kind)
     if key in _TRAINED:
         return _TRAINED[key]
     e = encoded(spark, tables)
