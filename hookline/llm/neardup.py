@@ -166,9 +166,11 @@ def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
 def _candidates(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of a block's pairs that lie in different components and pass the signature test, by first row.
 
-    A pair that shares several buckets is reported for that of its first common band only.
+    A pair that shares several buckets is reported for that of its first common band only. The
+    bands' whole keys tell which that is: signature bytes may agree where the buckets differ.
     """
     ids, component, band = group["id"].to_numpy(), group["component"].to_numpy(), group["band"][0].as_py()
+    keys = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     sketch, upper, alone = _sketches(group["sketch"].to_pylist()), group["upper"].to_numpy(), group["alone"][0].as_py()
     left, right = (np.arange(len(ids)),) * 2 if alone else (np.flatnonzero(upper), np.flatnonzero(~upper))
     found = [(left[:0], left[:0])]
@@ -179,11 +181,10 @@ def _candidates(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
         if alone:
             apart &= ids[a] < ids[b]
         a, b = a[apart], b[apart]
-        one, other = sketch[a], sketch[b]
-        kept = _survive(one, other, threshold)
-        common = (one[kept] == other[kept]).reshape(len(kept), HASHES // BAND_HASHES, BAND_HASHES).all(axis=2)
-        kept = kept[common.argmax(axis=1) == band]
-        found.append((a[kept], b[kept]))
+        kept = _survive(sketch[a], sketch[b], threshold)
+        a, b = a[kept], b[kept]
+        first = (keys[a] == keys[b]).argmax(axis=1) == band
+        found.append((a[first], b[first]))
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
@@ -238,8 +239,8 @@ def _cross_links(members: DataFrame, classes: DataFrame, docs: DataFrame, size:
     placed = placed.select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "band", "id", "component",
         (F.col("own") > F.col("other")).alias("upper"), (F.col("own") == F.col("other")).alias("alone"),
-    ).join(classes.select("id", "sketch"), "id")
-    columns = ["group", "band", "id", "component", "upper", "alone", "sketch"]
+    ).join(classes.select("id", "bands", "sketch"), "id")
+    columns = ["group", "band", "id", "component", "upper", "alone", "bands", "sketch"]
 
     def screen(group: pa.Table) -> pa.RecordBatch:
         rows = group.select(columns).take(np.unique(np.concatenate(_candidates(group, percent / 100)))).combine_chunks()
@@ -248,7 +249,7 @@ def _cross_links(members: DataFrame, classes: DataFrame, docs: DataFrame, size:
     def link(group: pa.Table) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in _joining_links(group, percent / 100, percent)], names=["a", "b"])
 
-    schema = "group long, band int, id long, component long, upper boolean, alone boolean, sketch binary"
+    schema = "group long, band int, id long, component long, upper boolean, alone boolean, bands array<long>, sketch binary"
     left = materialize(map_groups(placed, "group", screen, schema), "cross-members")
     return map_groups(left.join(_sets(left.select("id"), docs, size), "id"), "group", link, "a long, b long")
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -132,6 +133,15 @@ def test_large_group_split_into_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == expected
 
 
+def test_pair_is_compared_in_its_first_common_bucket():
+    """Equal signature bytes in an earlier band do not make a common bucket there."""
+    group = pa.table({
+        "id": [1, 2], "component": [1, 2], "band": [1, 1], "upper": [False] * 2, "alone": [True] * 2,
+        "bands": [[10, 7, *range(100, 138)], [11, 7, *range(200, 238)]], "sketch": [bytes(neardup.HASHES)] * 2,
+    })
+    assert [x.tolist() for x in neardup._candidates(group, 0.8)] == [[0], [1]]
+
+
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(5)
     ids = rng.integers(0, 40, 3000)
