@@ -3,8 +3,9 @@
 Texts are turned into templates: numbers, names inside a sentence and units after a
 number become typed placeholders. Windows of template tokens are hashed and joined
 with those of the benchmark. Matching windows of a question that line up in a document
-form a passage; it counts when it covers enough of the question, or is long, and the
-values behind the placeholders were replaced consistently: equal values by equal ones.
+form a passage; it counts when it covers enough of the question, or is long. Where the
+unchanged words alone do not suffice for that, the values behind the placeholders must
+have been replaced consistently: equal values by equal ones.
 """
 
 from __future__ import annotations
@@ -112,17 +113,23 @@ class BenchmarkIndex:
         for (key, shift), places in lines.items():
             item, wanted, values = self.items[key]
             cover = len(places) / len(wanted)
-            if cover < MIN_COVER and _longest_run(places) < MIN_RUN:
+            if not _suffices(places, len(wanted)):
                 continue
             pairs = {(values[p], words[shift + p]) for p in places if wanted[p] in (NUMBER, NAME, UNIT)}
             if len({a for a, _ in pairs}) < len(pairs):  # one value became several
-                continue
+                if not _suffices({p for p in places if values[p] == words[shift + p]}, len(wanted)):
+                    continue
             found = cover, len(places), shift + min(places), all(a == b for a, b in pairs)
             best[item] = max(best.get(item, found), found)
         for item, found in best.items():
             yield item, *found
 
 
+def _suffices(places: set[int], length: int) -> bool:
+    """Whether these places of an item with ``length`` tokens cover enough of it or hold a long run."""
+    return len(places) >= MIN_COVER * length or _longest_run(places) >= MIN_RUN
+
+
 def _longest_run(places: set[int]) -> int:
     ordered = np.array(sorted(places))
     return max(map(len, np.split(ordered, np.flatnonzero(np.diff(ordered) != 1) + 1)))

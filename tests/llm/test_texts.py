@@ -186,9 +186,16 @@ def test_reparameterised_questions(spark):
     texts = [None, "", f"Look here. {question} today", f"Look here. {other} today", question.replace("120 are", "77 are"), "A train leaves"]
     bench = spark.createDataFrame([(5, question), (6, None)], "item_id long, text string")
     rows = {r.doc_id: r for r in decontamination.find_benchmark_passages(documents(spark, texts), bench).collect()}
-    assert set(rows) == {2, 3} and rows[2].same_values and not rows[3].same_values
+    assert set(rows) == {2, 3, 4} and [rows[k].same_values for k in (2, 3, 4)] == [True, False, False]
     kept = decontamination.drop_contaminated(documents(spark, texts), bench)
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5] and set(kept.columns) == {"doc_id", "text", "lang"}
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5] and set(kept.columns) == {"doc_id", "text", "lang"}
+
+
+def test_changed_values_need_consistency_only_without_enough_unchanged_words():
+    index = decontamination.BenchmarkIndex([(1, "Tom has 2 apples and 2 pears"), (2, "so 5 7 5 8 5 9 5 6")])
+    found = lambda text: [(item, same) for item, _, _, _, same in index.search(text)]
+    assert found("Tom has 3 apples and 2 pears") == [(1, False)]
+    assert found("so 1 2 1 3 1 4 1 0") == [(2, False)] and found("so 1 2 3 4 6 7 8 9") == []
 
 
 def test_toxicity_learns_stems_and_reads_clauses(spark):
