@@ -35,6 +35,7 @@ from hookline.functions.features import FEATURE_NAMES
 LABEL_D = "label_d"
 FEATURES = "features"
 DEFAULT_N_ITER = 36
+FOLDS = 3
 
 
 # ---------------------------------------------------------------------------
@@ -184,6 +185,13 @@ def sample_candidates(space: dict, n_iter: int, seed: int) -> list[dict]:
     return [{k: draw(rng) for k, draw in sorted(space.items())} for _ in range(n_iter)]
 
 
+def f1_of_ones(scored: DataFrame) -> float:
+    """F1 of label 1 over rows with ``label`` and ``pred_label``."""
+    label, guess = F.col("label").cast("long"), F.col("pred_label").cast("long")
+    row = scored.agg(F.sum(label * guess).alias("hits"), (F.sum(label) + F.sum(guess)).alias("ones")).first()
+    return 2.0 * row["hits"] / row["ones"] if row["ones"] else 0.0
+
+
 def _evaluator() -> MulticlassClassificationEvaluator:
     return MulticlassClassificationEvaluator(
         labelCol=LABEL_D, predictionCol="prediction", metricName="fMeasureByLabel", metricLabel=1.0
@@ -232,8 +240,6 @@ def random_search(
     """Seeded random search: mean F1 of label 1 over the folds, then refit the best on all rows."""
     candidates = sample_candidates(spec.space, n_iter, seed)
     pipelines = [spec.build({**spec.fixed, **c}, seed) for c in candidates]
-    if len(pipelines) == 1:
-        return SearchResult(pipelines[0].fit(train), candidates[0], [float("nan")], candidates)
     chooser = _Candidates(pipelines)
     grid = [{chooser.index: i} for i in range(len(pipelines))]
     cv = CrossValidator(
@@ -241,7 +247,7 @@ def random_search(
         estimatorParamMaps=grid,
         evaluator=_evaluator(),
         foldCol=fold_col,
-        numFolds=3,
+        numFolds=FOLDS,
         parallelism=parallelism,
         seed=seed,
     )
@@ -375,6 +381,20 @@ def fit_naive_bayes(train: DataFrame, columns: list[str] | None = None, var_smoo
     )
 
 
+NAIVE_BAYES_SPACE = {"var_smoothing": log_uniform(1e-11, 1e-7)}
+
+
+def search_naive_bayes(train: DataFrame, n_iter: int = DEFAULT_N_ITER, seed: int = 42) -> tuple[list[dict], list[float]]:
+    """Candidates of a seeded search over the smoothing, and their mean F1 of label 1 over the folds."""
+    candidates = sample_candidates(NAIVE_BAYES_SPACE, n_iter, seed)
+    scores = np.zeros(n_iter)
+    for fold in range(FOLDS):
+        fitted, held = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
+        for i, params in enumerate(candidates):
+            scores[i] += f1_of_ones(score_naive_bayes(fit_naive_bayes(fitted, **params).collect(), held)) / FOLDS
+    return candidates, scores.tolist()
+
+
 def score_naive_bayes(model_rows: list, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Posterior of label 0 under independent normal densities, as native expressions."""
     cols = columns or FEATURE_NAMES

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hookline.operators.classifiers import DEFAULT_N_ITER, FOLDS, choice, f1_of_ones, sample_candidates
+
 K_MAX = 49
 PIVOTS = 32
 TRAIN_CHUNK = 20_000
@@ -192,3 +194,29 @@ def classify(index: Index, queries: DataFrame, k: int = 5, weights: str = "unifo
     """Queries with ``pred_label`` and ``phishing_score`` from their k nearest training rows."""
     votes = vote(neighbours(index, queries, k), weights)
     return queries.join(votes, "line_no", "left")
+
+
+SPACE = {
+    "k": choice(list(range(3, K_MAX + 1, 2))), "metric": choice(["manhattan", "euclidean"]), "weights": choice(["uniform", "distance"]),
+}
+
+
+def search(train: DataFrame, path: str, n_iter: int = DEFAULT_N_ITER, seed: int = 42) -> tuple[list[dict], list[float]]:
+    """Candidates of a seeded search, and their mean F1 of label 1 over the folds.
+
+    Neighbours are found once per fold and metric, for the largest k; every candidate votes
+    on the nearest of them. The folds' indexes are written below ``path``.
+    """
+    candidates = sample_candidates(SPACE, n_iter, seed)
+    scores = np.zeros(n_iter)
+    for metric in sorted({c["metric"] for c in candidates}):
+        chosen = [i for i, c in enumerate(candidates) if c["metric"] == metric]
+        for fold in range(FOLDS):
+            place = f"{path}/{metric}-{fold}"
+            save_index(train.filter(F.col("fold") != fold), place, metric)
+            held = train.filter(F.col("fold") == fold)
+            nearest = neighbours(load_index(train.sparkSession, place), held, max(candidates[i]["k"] for i in chosen)).checkpoint()
+            for i in chosen:
+                votes = vote(nearest.filter(F.col("rn") <= candidates[i]["k"]), candidates[i]["weights"])
+                scores[i] += f1_of_ones(held.select("line_no", "label").join(votes, "line_no")) / FOLDS
+    return candidates, scores.tolist()

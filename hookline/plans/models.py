@@ -5,10 +5,8 @@ standardized copy, class weights) and checkpointed to the shared checkpoint
 folder, so the many fits of a search read a short lineage. Each refitted model
 is saved to a model store; scoring always loads models back from that store.
 
-Search budgets: the library's random search defaults to 36 candidates, as the
-study specifies. The jobs registered here pass smaller candidate counts for the
-costliest ensembles (see ``SEARCH_BUDGET``) so a full run fits on one machine;
-raise them on a cluster.
+Every classifier, naive Bayes and k-NN included, is tuned by a random search of
+36 candidates over three folds, as the study specifies.
 """
 
 from __future__ import annotations
@@ -28,8 +26,6 @@ from hookline.operators import knn, metrics, splits
 from hookline.plans.profiling import feature_rows
 from hookline.session import scratch_path
 
-# Candidates per random search in the registered jobs.
-SEARCH_BUDGET = {"logistic": 4, "svm": 3, "tree": 6, "forest": 2, "boosted": 1}
 SEED = 42
 ROWS_PER_PARTITION = 200_000
 CLASSICAL_MODELS = ["logistic", "forest", "tree", "boosted", "svm", "knn", "naive_bayes"]
@@ -82,7 +78,7 @@ def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
     return prepared
 
 
-def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int | None = None, seed: int = SEED) -> str:
+def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int = clf.DEFAULT_N_ITER, seed: int = SEED) -> str:
     """Tune and refit one classifier, save it to a new folder; returns its path.
 
     A model is reused only once it has been saved whole.
@@ -95,30 +91,34 @@ def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int | None
     return _SAVED[key]
 
 
-def _fit_to(spark: SparkSession, tables: str, name: str, path: str, n_iter: int | None, seed: int) -> None:
+def _fit_to(spark: SparkSession, tables: str, name: str, path: str, n_iter: int, seed: int) -> None:
     p = prepare(spark, tables, seed)
     if name == "naive_bayes":
-        clf.fit_naive_bayes(p.train).coalesce(1).write.parquet(path)
-        return
-    if name == "knn":
-        knn.save_index(p.train, path)
-        return
-    spec = clf.model_specs(p.n_train)[name]
-    budget = n_iter if n_iter is not None else SEARCH_BUDGET.get(name, clf.DEFAULT_N_ITER)
-    result = clf.random_search(spec, p.train, n_iter=budget, seed=seed)
-    result.model.save(f"{path}/pipeline")
-    meta = {"params": result.params, "fold_scores": result.fold_scores, "score": spec.score}
+        candidates, scores = clf.search_naive_bayes(p.train, n_iter, seed)
+        params = candidates[scores.index(max(scores))]
+        clf.fit_naive_bayes(p.train, **params).coalesce(1).write.parquet(f"{path}/model")
+        meta = {"params": params, "fold_scores": scores, "candidates": candidates}
+    elif name == "knn":
+        candidates, scores = knn.search(p.train, f"{path}/folds", n_iter, seed)
+        params = candidates[scores.index(max(scores))]
+        knn.save_index(p.train, f"{path}/index", params["metric"])
+        meta = {"params": params, "fold_scores": scores, "candidates": candidates}
+    else:
+        spec = clf.model_specs(p.n_train)[name]
+        result = clf.random_search(spec, p.train, n_iter=n_iter, seed=seed)
+        result.model.save(f"{path}/pipeline")
+        meta = {"params": result.params, "fold_scores": result.fold_scores, "candidates": result.candidates, "score": spec.score}
     spark.createDataFrame([(json.dumps(meta, default=str),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
 
 def score_saved(spark: SparkSession, tables: str, name: str, df: DataFrame) -> DataFrame:
     """Load a saved classifier and add ``pred_label`` and ``phishing_score``."""
     path = fit_and_save(spark, tables, name)
+    meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
     if name == "naive_bayes":
-        return clf.score_naive_bayes(spark.read.parquet(path).collect(), df)
+        return clf.score_naive_bayes(spark.read.parquet(f"{path}/model").collect(), df)
     if name == "knn":
-        return knn.classify(knn.load_index(spark, path), df)
-    meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
+        return knn.classify(knn.load_index(spark, f"{path}/index"), df, meta["params"]["k"], meta["params"]["weights"])
     model = PipelineModel.load(f"{path}/pipeline")
     return clf.predict_scores(model, df, meta["score"])
 
@@ -161,13 +161,8 @@ def random_search(spark: SparkSession, tables: str, model: str = "tree") -> Data
     """Candidates of one seeded search with their mean fold F1; the refit best is saved."""
     path = fit_and_save(spark, tables, model)
     meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
-    p = prepare(spark, tables)
-    spec = clf.model_specs(p.n_train)[model]
-    budget = SEARCH_BUDGET.get(model, clf.DEFAULT_N_ITER)
-    cands = clf.sample_candidates(spec.space, budget, SEED)
     rows = [
-        (model, i, json.dumps(c, default=str), float(s), json.dumps(c, default=str) == json.dumps(meta["params"], default=str))
-        for i, (c, s) in enumerate(zip(cands, meta["fold_scores"]))
+        (model, i, json.dumps(c), float(s), c == meta["params"]) for i, (c, s) in enumerate(zip(meta["candidates"], meta["fold_scores"]))
     ]
     return spark.createDataFrame(rows, "model string, candidate int, params string, mean_f1 double, best boolean")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import random
 
@@ -97,6 +98,22 @@ def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir):
         assert got[qid].phishing_score == pytest.approx(w0 / k)
 
 
+def test_every_search_scores_its_candidates(spark):
+    df, _, _ = _feature_frame(spark, n=90)
+    data = classifiers.assemble(df).withColumn("fold", (F.col("line_no") % 3).cast("int"))
+    assert 0 < classifiers.random_search(classifiers.model_specs(90)["tree"], data, n_iter=1).fold_scores[0] <= 1
+    candidates, scores = classifiers.search_naive_bayes(data, 2)
+    assert candidates[0] != candidates[1] and all(0 < s <= 1 for s in scores)
+
+
+def test_knn_search_scores_its_candidates(spark, workdir, monkeypatch):
+    monkeypatch.setattr(knn, "save_index", functools.partial(knn.save_index, pivots=2))
+    df, _, _ = _feature_frame(spark, n=60)
+    data = df.withColumn("fold", (F.col("line_no") % 3).cast("int")).withColumn("z", F.array(*[F.col(c) for c in FEATURE_NAMES[:4]]))
+    candidates, scores = knn.search(data, os.path.join(workdir, "folds"), 1)
+    assert 3 <= candidates[0]["k"] <= knn.K_MAX and 0 < scores[0] <= 1
+
+
 def test_saved_tree_scores_identically(spark, workdir):
     df, _, _ = _feature_frame(spark)
     data = classifiers.assemble(df).withColumn("fold", (F.col("line_no") % 3).cast("int"))
