@@ -1,11 +1,12 @@
 """Score texts for toxicity with a weighted grammar over clauses.
 
 Small transducers read a clause's words side by side: insults (word stems, some only
-counting once two words of the stem have occurred), threats (intent, harm and target
-in this order), targets, negation and reported speech. What one of them has seen
-changes the weight that another emits: aimed at a person, an insult weighs more;
+counting once two words of the stem have occurred), threats (intent, harm and the person
+it is done to, in this order), targets, negation and reported speech. What one of them has
+seen changes the weight that another emits: aimed at a person, an insult weighs more;
 negated or reported, less. A clause's strongest reading gives its probability, and a
-text is toxic unless all its clauses are harmless.
+text is toxic unless all its clauses are harmless. Clauses below the threshold, such as
+quoted or untargeted insults, do not add up: only the strongest of them counts.
 
 Insult stems and their weights are learned from labelled texts, by greedily covering
 the toxic ones with stems that rarely occur in others.
@@ -33,14 +34,19 @@ THRESHOLD = 0.7
 
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 WORD = re.compile(r"[^\W\d_]+")
-TARGETS = frozenset("you your yourself he him she her they them these those people".split())
+TARGETS = frozenset("you he she they people".split())
+OBJECTS = frozenset("you yourself him her them people".split())
+# Words that may stand between a target and what it is called, and between a harm and its object.
+LINKS = frozenset("are re is s was were be a an the such so very really just total complete absolute nothing but all of".split())
+DETERMINERS = frozenset("all both the these those".split())
 NEGATIONS = frozenset("not never no isn aren wasn don doesn didn without".split())
 REPORTS = frozenset("said says called calls wrote writes quoted quote claimed reported".split())
 INTENTS = frozenset("will shall gonna going should must".split())
 HARMS = frozenset("kill hurt destroy beat burn shoot stab strangle".split())
 # Plain English insults, which count without any labelled text.
 INSULTS = "idiot moron scum loser stupid pathetic worthless disgusting trash clown".split()
-INSULT_WEIGHT = 0.9
+# Below the threshold alone, above it when aimed at a person.
+INSULT_WEIGHT = 0.6
 THREAT_WEIGHT = 0.95
 AIMED, NEGATED, REPORTED = 0.5, 0.75, 0.75
 NEGATION_REACH = 3
@@ -70,39 +76,44 @@ def score_text(text: str | None, grammar: Grammar, heads: frozenset[str]) -> flo
     text = text.lower()
     if not any(w[:3] in heads for w in set(WORD.findall(text))):
         return 0.0
-    harmless, seen = 1.0, defaultdict(set)
+    harmless, weak, seen = 1.0, 0.0, defaultdict(set)
     for clause in CLAUSE.findall(text):
         words = WORD.findall(clause)
         if any(w[:3] in heads for w in words):
-            harmless *= 1 - _score_clause(words, grammar, seen)
-    return 1 - harmless
+            score = _score_clause(words, grammar, seen)
+            if score >= THRESHOLD:
+                harmless *= 1 - score
+            else:
+                weak = max(weak, score)
+    return max(1 - harmless, weak)
 
 
 def _score_clause(words: list[str], grammar: Grammar, seen: dict[str, set[str]]) -> float:
-    aimed = any(w in TARGETS for w in words)
-    reported = intent = harm = False
+    aimed = reported = intent = harm = False
     negated, best = -NEGATION_REACH - 1, 0.0
     for at, word in enumerate(words):
         if word in NEGATIONS:
             negated = at
         reported = reported or word in REPORTS
         intent = intent or word in INTENTS
-        harm = harm or (intent and word in HARMS)
-        weight = THREAT_WEIGHT if harm and word in TARGETS else 0.0
+        weight = THREAT_WEIGHT if harm and word in OBJECTS else 0.0
+        harm = (intent and word in HARMS) or (harm and word in DETERMINERS)
         for stem in stems(word):
             weight = max(weight, grammar.once.get(stem, 0.0))
             if stem in grammar.twice:
                 seen[stem].add(word)
                 if len(seen[stem]) > 1:
                     weight = max(weight, grammar.twice[stem])
+        linked = weight > 0 or word in LINKS or word in NEGATIONS
         if weight:
-            if aimed:
+            if aimed or words[at + 1 : at + 2] == ["people"]:
                 weight = 1 - (1 - weight) * AIMED
             if at - negated <= NEGATION_REACH:
                 weight *= NEGATED
             if reported:
                 weight *= REPORTED
             best = max(best, weight)
+        aimed = word in TARGETS or (aimed and linked)
     return best
 
 

@@ -214,6 +214,17 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     assert score(None) == score("") == 0 and score("you will see") == 0
 
 
+def test_harmless_clauses_stay_below_the_threshold():
+    # Sentences made up for the test.
+    grammar = toxicity.Grammar({f"{w}$": toxicity.INSULT_WEIGHT for w in toxicity.INSULTS})
+    score = lambda text: toxicity.score_text(text, grammar, grammar.heads())
+    for text in ("Take out the trash. The clown waved. The loser of the match left.", "You should beat the eggs until they are stiff",
+                 "He said you are an idiot. She wrote he is a moron. You are not stupid.", "You took your trash out"):
+        assert score(text) < toxicity.THRESHOLD, text
+    for text in ("you idiot", "You are such a worthless loser", "stupid people", "I will kill all those people"):
+        assert score(text) >= toxicity.THRESHOLD, text
+
+
 def test_surrogates_keep_format_and_stay_distinct(spark):
     # Invented people, numbers and keys.
     text = "Mail ann.b7@post.example.com or +1 (212) 555-0199, 10.20.30.40, card 4111 1111 1111 1111. Mrs Maria Smith, Mr Smith."
