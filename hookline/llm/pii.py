@@ -6,6 +6,9 @@ vowels and consonants and their last letter, and so their gender where the endin
 it. The surrogate is a keyed permutation of all values of that format. Equal entities
 therefore get equal surrogates in every document, different entities different ones,
 and none is left as it was; no table of entities has to be kept or joined.
+
+Names are known by a title or a common given name before them. Each further mention of
+their parts in the same text is replaced too, so that it still refers to the same person.
 """
 
 from __future__ import annotations
@@ -39,6 +42,20 @@ PATTERNS = {
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora|Señor|Господин|Госпожа|Κύριος|Κυρία)\.? "
             r"(?P<value>[^\W\d_a-zа-яα-ω][^\W\d_]+(?: [^\W\d_a-zа-яα-ω][^\W\d_]+)?)",
 }
+# Given names that mark the capitalised word after them as a surname; none is also a common word or place.
+GIVEN_NAMES = frozenset("""
+    Adam Ahmed Alan Alexander Ali Alice Amanda Amy Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos
+    Carol Catherine Charles Christian Christine Christopher Claudia Daniel David Deborah Dennis Donald Donna Dorothy Edward Elena Elizabeth
+    Emily Emma Eric Fatima Francesco Frank Gary George Giovanni Giulia Gregory Hannah Hans Heather Helen Henry Ingrid Isabel Jacob James Jane
+    Janet Jason Jean Jeffrey Jennifer Jessica Joan John Jonathan Jose José Joseph Joshua Juan Julia Julie Karen Karl Katharina Kathleen Kenneth
+    Kevin Klaus Larry Laura Lisa Luis Marco Margaret Maria María Marie Martin Mary Matthew Michael Michelle Mohammed Monika Nancy Nicholas
+    Nicole Olga Pamela Patricia Patrick Paul Pedro Peter Philip Pierre Rachel Raymond Rebecca Richard Robert Ronald Ruth Samuel Sandra Sarah
+    Scott Sharon Sofia Sophie Stefan Stephanie Stephen Steven Susan Thomas Timothy Ursula Walter William Wolfgang
+    Александр Алексей Анна Андрей Борис Владимир Дмитрий Екатерина Елена Иван Ирина Мария Михаил Наталья Николай Ольга Павел Сергей Татьяна Юрий
+    Αλέξανδρος Άννα Γιώργος Γιάννης Δημήτρης Ελένη Κώστας Κατερίνα Μαρία Νίκος Παναγιώτης Σοφία
+""".split())
+_CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
+_FULL_NAME = re.compile(rf"\b(?P<given>{_CAPITALISED})(?=(?P<rest> (?:[^\W\d_]\. )?{_CAPITALISED}))")
 # A text without any of these holds no entity of the kind.
 HINTS = {"email": "@", "key": "AKIA", "international_phone": "+"}
 _COMPILED = {kind: re.compile(p, re.I if kind == "secret" else 0) for kind, p in PATTERNS.items()}
@@ -173,12 +190,24 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         for m in pattern.finditer(text):
             if kind == "card" and not passes_luhn(re.sub(r"\D", "", m["value"])):
                 continue
-            start, end = m.span("value")
-            if not any(a < end and start < b for a, b, _ in found):
-                found.append((start, end, kind))
+            _add(found, *m.span("value"), kind)
+    for m in _FULL_NAME.finditer(text):
+        if m["given"] in GIVEN_NAMES:
+            _add(found, m.start("given"), m.end("rest"), "name")
+    parts = {w for a, b, kind in found if kind == "name" for w in text[a:b].split() if not w.endswith(".")}
+    if parts:
+        part = "|".join(map(re.escape, sorted(parts, key=len, reverse=True)))
+        for m in re.finditer(rf"\b(?:{part})(?: (?:{part}))*\b", text):
+            _add(found, *m.span(), "name")
     return sorted(found)
 
 
+def _add(found: list[tuple[int, int, str]], start: int, end: int, kind: str) -> None:
+    """Add an entity unless it overlaps one that was found before."""
+    if not any(a < end and start < b for a, b, _ in found):
+        found.append((start, end, kind))
+
+
 def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[str]]:
     """The text with surrogates, and the kinds of the entities replaced."""
     if not text:

@@ -225,6 +225,15 @@ def test_harmless_clauses_stay_below_the_threshold():
         assert score(text) >= toxicity.THRESHOLD, text
 
 
+def test_further_mentions_and_untitled_names_are_replaced():
+    # Invented people.
+    made = pii.Surrogates(b"k")
+    text, kinds = pii.replace_entities("Dr Maria Keller wrote. Keller said so. Later Peter F. Novak met Maria; Иван Петров saw Novak's Car.", made)
+    assert kinds == ["name"] * 6 and not re.search("Maria|Keller|Peter|Novak|Иван|Петров", text)
+    assert text.count(made.of("name", "Keller")) == text.count(made.of("name", "Maria")) == text.count(made.of("name", "Novak")) == 2
+    assert text.endswith("'s Car.") and "Later " in text
+
+
 def test_surrogates_keep_format_and_stay_distinct(spark):
     # Invented people, numbers and keys.
     text = "Mail ann.b7@post.example.com or +1 (212) 555-0199, 10.20.30.40, card 4111 1111 1111 1111. Mrs Maria Smith, Mr Smith."
