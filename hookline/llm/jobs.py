@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hookline.llm import decontamination, licenses, neardup, packing, pii, repeats, tokens, topk, toxicity, wavelet
+from hookline.llm import decontamination, licenses, neardup, neighbours, packing, pii, repeats, tokens, topk, toxicity, wavelet
 from hookline.llm.common import read_documents
 from hookline.session import scratch_path
 from hookline.sources.tables import read_table
@@ -25,6 +25,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other vectors for every 100th embedding."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(rows, rows.where("id % 100 = 0"), 10)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces placed in sequences of 1024 tokens, with a checksum of their ids."""
     vocabulary = tokens.read_vocabulary(tokens.default_vocabulary(SEQUENCE_VOCABULARY))
