@@ -1,41 +1,26 @@
-"""Classical classifiers on the 27 URL features, tuned by seeded random search.
-
-Each fit is an MLlib job over the cached training table; the search is
-``CrossValidator`` with a fold column (stratified folds) and F1 of label 1 as
-the score, refitting the best candidate on all training rows. Solvers that do
-not exist in MLlib are restated: the RBF-kernel SVM uses random Fourier
-features (Rahimi and Recht, 2007) before a linear SVM, and Gaussian naive
-Bayes is a grouped aggregate scored by native expressions.
+"""Preparation of the 27 URL features for classifiers, and Gaussian naive Bayes.
+
+Naive Bayes needs no fit of its own per candidate: counts, means and variances of every
+fold and label are gathered in one pass, and any set of folds is their sum.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hookline.functions.features import FEATURE_NAMES
+from hookline.operators.search import CANDIDATES, FOLDS, draw_candidates, log_uniform
 
 LABEL_D = "label_d"
 FEATURES = "features"
-DEFAULT_N_ITER = 36
-FOLDS = 3
 
 
 # ---------------------------------------------------------------------------
@@ -103,257 +88,6 @@ def balance_weights(train: DataFrame) -> DataFrame:
     return per.select(F.col("label").cast("int"), F.col("rows").cast("long"), (total / (2.0 * F.col("rows"))).alias("weight"))
 
 
-def with_weights(df: DataFrame, train: DataFrame, out: str = "w_balanced") -> DataFrame:
-    """Add the balanced class weight of each row's label, and a unit weight ``w_one``."""
-    w = balance_weights(train).select("label", F.col("weight").alias(out))
-    return df.join(F.broadcast(w), "label", "left").withColumn("w_one", F.lit(1.0))
-
-
-# ---------------------------------------------------------------------------
-# Random Fourier features for the kernel SVM
-
-
-class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Map vectors to ``sqrt(2/D) cos(W x + b)`` with ``W ~ N(0, 2 gamma)``, approximating an RBF kernel."""
-
-    gamma = Param(Params._dummy(), "gamma", "RBF kernel coefficient", typeConverter=TypeConverters.toFloat)
-    dims = Param(Params._dummy(), "dims", "number of random features", typeConverter=TypeConverters.toInt)
-    seed = Param(Params._dummy(), "seed", "seed of the random projection", typeConverter=TypeConverters.toInt)
-
-    @keyword_only
-    def __init__(self, inputCol: str = FEATURES, outputCol: str = "rff", gamma: float = 0.1, dims: int = 256, seed: int = 42):
-        super().__init__()
-        self._setDefault(gamma=0.1, dims=256, seed=42)
-        kwargs = self._input_kwargs
-        self._set(**kwargs)
-
-    def _projection(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        rng = np.random.default_rng(self.getOrDefault(self.seed))
-        d = self.getOrDefault(self.dims)
-        g = self.getOrDefault(self.gamma)
-        w = rng.normal(0.0, math.sqrt(2.0 * g), size=(d, width))
-        b = rng.uniform(0.0, 2.0 * math.pi, size=d)
-        return w, b
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        in_col, out_col = self.getInputCol(), self.getOutputCol()
-        width = len(FEATURE_NAMES)
-        w, b = self._projection(width)
-        d = w.shape[0]
-        scale = math.sqrt(2.0 / d)
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def project(xs: pd.Series) -> pd.Series:
-            x = np.stack(xs.to_numpy()) if len(xs) else np.zeros((0, width))
-            z = scale * np.cos(x @ w.T + b)
-            return pd.Series(list(z))
-
-        arr = vector_to_array(F.col(in_col))
-        return dataset.withColumn(out_col, array_to_vector(project(arr)))
-
-
-# ---------------------------------------------------------------------------
-# Search spaces and the random search
-
-
-def log_uniform(lo: float, hi: float) -> Callable[[np.random.Generator], float]:
-    return lambda rng: float(math.exp(rng.uniform(math.log(lo), math.log(hi))))
-
-
-def int_range(lo: int, hi: int) -> Callable[[np.random.Generator], int]:
-    return lambda rng: int(rng.integers(lo, hi + 1))
-
-
-def choice(options: list) -> Callable[[np.random.Generator], object]:
-    return lambda rng: options[int(rng.integers(0, len(options)))]
-
-
-@dataclass
-class ModelSpec:
-    """A classifier: how to build the pipeline for one candidate, and its search space."""
-
-    name: str
-    input_col: str
-    space: dict[str, Callable[[np.random.Generator], object]]
-    build: Callable[[dict, int], Estimator]
-    score: str = "probability"  # or "margin"
-    fixed: dict = field(default_factory=dict)
-
-
-def sample_candidates(space: dict, n_iter: int, seed: int) -> list[dict]:
-    rng = np.random.default_rng(seed)
-    return [{k: draw(rng) for k, draw in sorted(space.items())} for _ in range(n_iter)]
-
-
-def f1_of_ones(scored: DataFrame) -> float:
-    """F1 of label 1 over rows with ``label`` and ``pred_label``."""
-    label, guess = F.col("label").cast("long"), F.col("pred_label").cast("long")
-    row = scored.agg(F.sum(label * guess).alias("hits"), (F.sum(label) + F.sum(guess)).alias("ones")).first()
-    return 2.0 * row["hits"] / row["ones"] if row["ones"] else 0.0
-
-
-def _evaluator() -> MulticlassClassificationEvaluator:
-    return MulticlassClassificationEvaluator(
-        labelCol=LABEL_D, predictionCol="prediction", metricName="fMeasureByLabel", metricLabel=1.0
-    )
-
-
-class _Candidates(Estimator):
-    """An estimator whose fit picks one of several pipelines by an ``index`` param (for CrossValidator)."""
-
-    index = Param(Params._dummy(), "index", "candidate index", typeConverter=TypeConverters.toInt)
-
-    def __init__(self, pipelines: list[Estimator]):
-        super().__init__()
-        self._pipelines = pipelines
-        self._setDefault(index=0)
-
-    def _fit(self, dataset: DataFrame):
-        return self._pipelines[self.getOrDefault(self.index)].fit(dataset)
-
-    def copy(self, extra=None):
-        that = _Candidates(self._pipelines)
-        that._paramMap = dict(self._paramMap)
-        that._defaultParamMap = dict(self._defaultParamMap)
-        if extra:
-            for p, v in extra.items():
-                that._paramMap[that.getParam(p.name)] = v
-        return that
-
-
-@dataclass
-class SearchResult:
-    model: PipelineModel
-    params: dict
-    fold_scores: list[float]
-    candidates: list[dict]
-
-
-def random_search(
-    spec: ModelSpec,
-    train: DataFrame,
-    n_iter: int = DEFAULT_N_ITER,
-    seed: int = 42,
-    fold_col: str = "fold",
-    parallelism: int = 4,
-) -> SearchResult:
-    """Seeded random search: mean F1 of label 1 over the folds, then refit the best on all rows."""
-    candidates = sample_candidates(spec.space, n_iter, seed)
-    pipelines = [spec.build({**spec.fixed, **c}, seed) for c in candidates]
-    chooser = _Candidates(pipelines)
-    grid = [{chooser.index: i} for i in range(len(pipelines))]
-    cv = CrossValidator(
-        estimator=chooser,
-        estimatorParamMaps=grid,
-        evaluator=_evaluator(),
-        foldCol=fold_col,
-        numFolds=FOLDS,
-        parallelism=parallelism,
-        seed=seed,
-    )
-    fitted: CrossValidatorModel = cv.fit(train)
-    scores = list(fitted.avgMetrics)
-    best = int(np.argmax(scores))
-    return SearchResult(fitted.bestModel, candidates[best], scores, candidates)
-
-
-def _logistic(p: dict, seed: int, n: int) -> Estimator:
-    lr = LogisticRegression(
-        featuresCol="z_vec", labelCol=LABEL_D, maxIter=100, tol=1e-6, standardization=False,
-        regParam=1.0 / (p["C"] * n), elasticNetParam=1.0 if p["penalty"] == "l1" else 0.0,
-        weightCol="w_balanced" if p["class_weight"] == "balanced" else "w_one",
-    )
-    return Pipeline(stages=[lr])
-
-
-def _forest(p: dict, seed: int, n: int) -> Estimator:
-    rf = RandomForestClassifier(
-        featuresCol=FEATURES, labelCol=LABEL_D, impurity="gini", numTrees=p["trees"], maxDepth=p["depth"],
-        minInstancesPerNode=p["leaf"], featureSubsetStrategy=p["features"], maxBins=64, seed=seed,
-        subsamplingRate=1.0, bootstrap=True,
-    )
-    return Pipeline(stages=[rf])
-
-
-def _tree(p: dict, seed: int, n: int) -> Estimator:
-    # A single unbootstrapped tree that can sample features per split.
-    rf = RandomForestClassifier(
-        featuresCol=FEATURES, labelCol=LABEL_D, impurity="gini", numTrees=1, maxDepth=p["depth"],
-        minInstancesPerNode=p["leaf"], featureSubsetStrategy=p["features"], maxBins=64, seed=seed, bootstrap=False,
-    )
-    return Pipeline(stages=[rf])
-
-
-def _boosted(p: dict, seed: int, n: int) -> Estimator:
-    gbt = GBTClassifier(
-        featuresCol=FEATURES, labelCol=LABEL_D, maxDepth=p["depth"], maxIter=p["rounds"], stepSize=p["rate"],
-        subsamplingRate=p["rows"], featureSubsetStrategy=str(p["columns"]), maxBins=64, seed=seed,
-    )
-    return Pipeline(stages=[gbt])
-
-
-def _svm(p: dict, seed: int, n: int) -> Estimator:
-    rff = RandomFourierFeatures(inputCol="z_vec", outputCol="rff", gamma=p["gamma"], dims=p.get("dims", 256), seed=seed)
-    svc = LinearSVC(
-        featuresCol="rff", labelCol=LABEL_D, regParam=1.0 / (p["C"] * n), maxIter=100,
-        weightCol="w_balanced" if p["class_weight"] == "balanced" else "w_one",
-    )
-    return Pipeline(stages=[rff, svc])
-
-
-def model_specs(n_train: int) -> dict[str, ModelSpec]:
-    """Search spaces of the five MLlib-backed classifiers."""
-    n = max(1, n_train)
-    return {
-        "logistic": ModelSpec(
-            "logistic", "z_vec",
-            {"C": log_uniform(1e-3, 1e3), "penalty": choice(["l1", "l2"]), "class_weight": choice(["none", "balanced"])},
-            lambda p, s: _logistic(p, s, n),
-        ),
-        "forest": ModelSpec(
-            "forest", FEATURES,
-            {"trees": int_range(300, 800), "depth": choice([10, 20, 30]), "leaf": int_range(1, 20),
-             "features": choice(["sqrt", "log2", "0.3", "0.5", "0.7"])},
-            lambda p, s: _forest(p, s, n),
-        ),
-        "tree": ModelSpec(
-            "tree", FEATURES,
-            {"depth": choice([4, 6, 8, 12, 16]), "leaf": int_range(1, 20), "features": choice(["sqrt", "log2", "0.5", "0.7"])},
-            lambda p, s: _tree(p, s, n),
-        ),
-        "boosted": ModelSpec(
-            "boosted", FEATURES,
-            {"depth": int_range(3, 8), "rounds": int_range(200, 800), "rate": log_uniform(0.01, 0.2),
-             "rows": choice([0.6, 0.8, 1.0]), "columns": choice(["0.6", "0.8", "1.0"])},
-            lambda p, s: _boosted(p, s, n),
-        ),
-        "svm": ModelSpec(
-            "svm", "z_vec",
-            {"C": log_uniform(0.01, 100.0), "gamma": log_uniform(1e-4, 1.0), "class_weight": choice(["none", "balanced"])},
-            lambda p, s: _svm(p, s, n),
-            score="margin",
-        ),
-    }
-
-
-def predict_scores(model: PipelineModel, df: DataFrame, score: str = "probability") -> DataFrame:
-    """Add ``pred_label`` (0/1) and ``phishing_score`` (probability of label 0, or the negated margin)."""
-    out = model.transform(df)
-    if score == "probability" and "probability" in out.columns:
-        s = vector_to_array(F.col("probability"))[0]
-    else:
-        s = vector_to_array(F.col("rawPrediction"))[0]
-    return out.withColumn("phishing_score", s.cast("double")).withColumn("pred_label", F.col("prediction").cast("int"))
-
-
-def importances(model: PipelineModel, columns: list[str] | None = None) -> list[tuple[str, float]]:
-    """Impurity importance of each feature (non-negative, summing to 1) of a tree model."""
-    cols = columns or FEATURE_NAMES
-    vec = model.stages[-1].featureImportances.toArray()
-    total = float(vec.sum())
-    return [(c, float(v) / total if total > 0 else 0.0) for c, v in zip(cols, vec)]
-
-
 # ---------------------------------------------------------------------------
 # Gaussian naive Bayes
 
@@ -381,18 +115,58 @@ def fit_naive_bayes(train: DataFrame, columns: list[str] | None = None, var_smoo
     )
 
 
-NAIVE_BAYES_SPACE = {"var_smoothing": log_uniform(1e-11, 1e-7)}
+SMOOTHING = {"var_smoothing": log_uniform(1e-11, 1e-7)}
+
+
+def fold_moments(train: DataFrame, columns: list[str] | None = None) -> list[Row]:
+    """Per fold and label the rows ``n``, and each feature's ``mean`` and population variance ``var``."""
+    x = [F.col(c).cast("double") for c in columns or FEATURE_NAMES]
+    return train.groupBy("fold", "label").agg(
+        F.count("*").alias("n"), F.array(*map(F.avg, x)).alias("mean"), F.array(*map(F.var_pop, x)).alias("var")
+    ).collect()
 
 
-def search_naive_bayes(train: DataFrame, n_iter: int = DEFAULT_N_ITER, seed: int = 42) -> tuple[list[dict], list[float]]:
-    """Candidates of a seeded search over the smoothing, and their mean F1 of label 1 over the folds."""
-    candidates = sample_candidates(NAIVE_BAYES_SPACE, n_iter, seed)
-    scores = np.zeros(n_iter)
+def merge_moments(parts: list[Row]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Rows, means and population variances of several groups together."""
+    n = np.array([p["n"] for p in parts], float)[:, None]
+    means, spreads = np.array([p["mean"] for p in parts]), np.array([p["var"] for p in parts])
+    mean = (n * means).sum(axis=0) / n.sum()
+    return int(n.sum()), mean, (n * (spreads + (means - mean) ** 2)).sum(axis=0) / n.sum()
+
+
+def search_naive_bayes(train: DataFrame, n_iter: int = CANDIDATES, seed: int = 42) -> tuple[list[dict], list[float]]:
+    """Candidates of a seeded search over the smoothing, and their mean F1 of label 1 over the folds.
+
+    Reads ``train`` twice: once for the moments, once to score all candidates.
+    """
+    candidates = draw_candidates(SMOOTHING, n_iter, seed)
+    moments = fold_moments(train)
+    models = {}
     for fold in range(FOLDS):
-        fitted, held = train.filter(F.col("fold") != fold), train.filter(F.col("fold") == fold)
-        for i, params in enumerate(candidates):
-            scores[i] += f1_of_ones(score_naive_bayes(fit_naive_bayes(fitted, **params).collect(), held)) / FOLDS
-    return candidates, scores.tolist()
+        fitted = [m for m in moments if m["fold"] != fold]
+        if len({m["label"] for m in fitted}) == 2:
+            n, _, spread = merge_moments(fitted)
+            models[fold] = [(m[0] / n, *m[1:]) for m in (merge_moments([p for p in fitted if p["label"] == label]) for label in (0, 1))], spread.max()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                if fold not in models:
+                    continue
+                classes, most = models[fold]
+                x, y = rows[FEATURE_NAMES].to_numpy(float), rows["label"].to_numpy()
+                for k, candidate in enumerate(candidates):
+                    likely = []
+                    for prior, mean, spread in classes:
+                        wide = spread + candidate["var_smoothing"] * most
+                        likely.append(math.log(prior) - 0.5 * (np.log(2 * np.pi * wide).sum() + ((x - mean) ** 2 / wide).sum(axis=1)))
+                    guess = likely[1] > likely[0]
+                    yield pd.DataFrame({"fold": [fold], "candidate": [k], "hits": [int((guess & (y == 1)).sum())], "ones": [int(guess.sum() + y.sum())]})
+
+    counted = train.select("fold", "label", *FEATURE_NAMES).mapInPandas(count, "fold int, candidate int, hits long, ones long")
+    per_fold = counted.groupBy("fold", "candidate").agg((2 * F.sum("hits") / F.greatest(F.sum("ones"), F.lit(1))).alias("f1"))
+    scores = {r["candidate"]: r["f1"] for r in per_fold.groupBy("candidate").agg((F.sum("f1") / FOLDS).alias("f1")).collect()}
+    return candidates, [scores.get(k, 0.0) for k in range(n_iter)]
 
 
 def score_naive_bayes(model_rows: list, df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -25,12 +25,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hookline.operators.classifiers import DEFAULT_N_ITER, FOLDS, choice, f1_of_ones, sample_candidates
+from hookline.operators.search import CANDIDATES, FOLDS, Rows, choice, draw_candidates, run_tasks
 
 K_MAX = 49
 PIVOTS = 32
 TRAIN_CHUNK = 20_000
 QUERY_BLOCK = 5_000
+QUERY_STEP = 512
 EPS = 1e-9
 
 CANDIDATE_SCHEMA = "q long, t long, t_label int, d double"
@@ -97,37 +98,40 @@ def load_index(spark: SparkSession, path: str) -> Index:
     return Index(spark, path)
 
 
+def distances(queries: np.ndarray, rows: np.ndarray, metric: str) -> np.ndarray:
+    """Distances of all queries to all rows, added up feature by feature."""
+    total = np.zeros((len(queries), len(rows)))
+    for q, r in zip(queries.T, rows.T):
+        apart = q[:, None] - r
+        total += np.abs(apart) if metric == "manhattan" else apart * apart
+    return total if metric == "manhattan" else np.sqrt(total)
+
+
+def nearest_rows(near: np.ndarray, k: int) -> np.ndarray:
+    """For each line of distances the ``k`` nearest rows, nearest first, ties in row order."""
+    k = min(k, near.shape[1])
+    bar = np.partition(near, k - 1, axis=1)[:, k - 1 : k]
+    out = np.empty((len(near), k), int)
+    for line, (far, within) in enumerate(zip(near, near <= bar)):
+        some = np.flatnonzero(within)
+        out[line] = some[np.argsort(far[some], kind="stable")[:k]]
+    return out
+
+
 def _block_search(k: int, metric: str):
-    def run(qdf: pd.DataFrame, tdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or tdf.empty:
-            return pd.DataFrame({"q": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="int64"),
-                                 "t_label": pd.Series([], dtype="int32"), "d": pd.Series([], dtype="float64")})
-        qz = np.stack(qdf["z"].to_numpy())
-        tz = np.stack(tdf["z"].to_numpy())
-        tl = tdf["line_no"].to_numpy()
-        tlab = tdf["label"].to_numpy()
-        order = np.argsort(tl, kind="stable")
-        tz, tl, tlab = tz[order], tl[order], tlab[order]
-        out_q, out_t, out_l, out_d = [], [], [], []
-        kk = min(k, len(tl))
-        for start in range(0, len(qz), 512):
-            block = qz[start:start + 512]
-            if metric == "manhattan":
-                d = np.abs(block[:, None, :] - tz[None, :, :]).sum(axis=2)
-            else:
-                d = np.sqrt(np.maximum(((block[:, None, :] - tz[None, :, :]) ** 2).sum(axis=2), 0.0))
-            # Stable sort by distance keeps line_no order among equal distances.
-            idx = np.argsort(d, axis=1, kind="stable")[:, :kk]
-            for r in range(block.shape[0]):
-                sel = idx[r]
-                out_q.append(np.full(kk, qdf["q"].iat[start + r], dtype="int64"))
-                out_t.append(tl[sel])
-                out_l.append(tlab[sel])
-                out_d.append(d[r, sel])
-        return pd.DataFrame({
-            "q": np.concatenate(out_q), "t": np.concatenate(out_t).astype("int64"),
-            "t_label": np.concatenate(out_l).astype("int32"), "d": np.concatenate(out_d),
-        })
+    def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or rows.empty:
+            return pd.DataFrame({"q": [], "t": [], "t_label": [], "d": []}).astype({"q": "i8", "t": "i8", "t_label": "i4"})
+        rows = rows.sort_values("line_no")
+        vectors, asked, parts = np.stack(rows["z"].to_numpy()), np.stack(queries["z"].to_numpy()), []
+        for start in range(0, len(asked), QUERY_STEP):
+            near = distances(asked[start : start + QUERY_STEP], vectors, metric)
+            best = nearest_rows(near, k)
+            parts.append(pd.DataFrame({
+                "q": np.repeat(queries["q"].to_numpy()[start : start + QUERY_STEP], best.shape[1]), "t": rows["line_no"].to_numpy()[best.ravel()],
+                "t_label": rows["label"].to_numpy()[best.ravel()], "d": np.take_along_axis(near, best, 1).ravel(),
+            }))
+        return pd.concat(parts)
 
     return run
 
@@ -196,27 +200,49 @@ def classify(index: Index, queries: DataFrame, k: int = 5, weights: str = "unifo
     return queries.join(votes, "line_no", "left")
 
 
-SPACE = {
-    "k": choice(list(range(3, K_MAX + 1, 2))), "metric": choice(["manhattan", "euclidean"]), "weights": choice(["uniform", "distance"]),
-}
+SPACE = {"k": choice(*range(3, K_MAX + 1, 2)), "metric": choice("manhattan", "euclidean"), "weights": choice("uniform", "distance")}
+
+
+def votes(near: np.ndarray, labels: np.ndarray, weights: str) -> np.ndarray:
+    """The label that the 1, 2, 3, ... nearest rows vote for, per query (line); ties go to 0."""
+    weight = np.ones(near.shape)
+    if weights == "distance":
+        same = near[:, :1] == 0
+        weight = np.where(same, near == 0, 1 / np.where(near > 0, near, 1))
+    zeros, all_ = (weight * (labels == 0)).cumsum(axis=1), weight.cumsum(axis=1)
+    return (zeros < all_ - zeros).astype(int)
 
 
-def search(train: DataFrame, path: str, n_iter: int = DEFAULT_N_ITER, seed: int = 42) -> tuple[list[dict], list[float]]:
+def search(spark: SparkSession, rows: Rows, n_iter: int = CANDIDATES, seed: int = 42) -> tuple[list[dict], list[float]]:
     """Candidates of a seeded search, and their mean F1 of label 1 over the folds.
 
-    Neighbours are found once per fold and metric, for the largest k; every candidate votes
-    on the nearest of them. The folds' indexes are written below ``path``.
+    Every task finds the nearest rows of one block of held-out rows once, scaled like the
+    rows they are compared with, and lets all candidates vote on them.
     """
-    candidates = sample_candidates(SPACE, n_iter, seed)
-    scores = np.zeros(n_iter)
-    for metric in sorted({c["metric"] for c in candidates}):
-        chosen = [i for i, c in enumerate(candidates) if c["metric"] == metric]
-        for fold in range(FOLDS):
-            place = f"{path}/{metric}-{fold}"
-            save_index(train.filter(F.col("fold") != fold), place, metric)
-            held = train.filter(F.col("fold") == fold)
-            nearest = neighbours(load_index(train.sparkSession, place), held, max(candidates[i]["k"] for i in chosen)).checkpoint()
-            for i in chosen:
-                votes = vote(nearest.filter(F.col("rn") <= candidates[i]["k"]), candidates[i]["weights"])
-                scores[i] += f1_of_ones(held.select("line_no", "label").join(votes, "line_no")) / FOLDS
-    return candidates, scores.tolist()
+    candidates = draw_candidates(SPACE, n_iter, seed)
+    metrics = sorted({c["metric"] for c in candidates})
+    blocks = max(1, math.ceil(len(rows.y) / FOLDS / QUERY_STEP))
+    shared = spark.sparkContext.broadcast(rows)
+
+    def score(task: int) -> pd.DataFrame:
+        (which, fold), block = divmod(int(task) // blocks, FOLDS), int(task) % blocks
+        data, metric = shared.value, metrics[which]
+        fitted, asked = data.fold != fold, np.flatnonzero(data.fold == fold)[block::blocks]
+        out = {"candidate": [], "fold": [], "hits": [], "ones": []}
+        if fitted.any() and len(asked):
+            spread = data.x[fitted].std(axis=0)
+            z = (data.x - data.x[fitted].mean(axis=0)) / np.where(spread > 0, spread, 1)
+            near = distances(z[asked], z[fitted], metric)
+            best = nearest_rows(near, K_MAX)
+            near, labels, y = np.take_along_axis(near, best, 1), data.y[fitted][best], data.y[asked]
+            for k, candidate in enumerate(candidates):
+                if candidate["metric"] == metric:
+                    guess = votes(near, labels, candidate["weights"])[:, min(candidate["k"], near.shape[1]) - 1]
+                    for name, value in zip(out, (k, fold, int((guess & y).sum()), int(guess.sum() + y.sum()))):
+                        out[name].append(value)
+        return pd.DataFrame(out)
+
+    counted = run_tasks(spark, len(metrics) * FOLDS * blocks, score, "candidate int, fold int, hits long, ones long")
+    per_fold = counted.groupBy("candidate", "fold").agg((2 * F.sum("hits") / F.greatest(F.sum("ones"), F.lit(1))).alias("f1"))
+    scores = {r["candidate"]: r["f1"] for r in per_fold.groupBy("candidate").agg((F.sum("f1") / FOLDS).alias("f1")).collect()}
+    return candidates, [scores.get(k, 0.0) for k in range(n_iter)]

@@ -1,132 +1,130 @@
 """Jobs that split the feature table, tune and refit classifiers, save them and score.
 
-The training table is prepared once per run (features, split, folds,
-standardized copy, class weights) and checkpointed to the shared checkpoint
-folder, so the many fits of a search read a short lineage. Each refitted model
-is saved to a model store; scoring always loads models back from that store.
-
-Every classifier, naive Bayes and k-NN included, is tuned by a random search of
-36 candidates over three folds, as the study specifies.
+Every classifier is tuned by a random search of 36 candidates over three folds, refitted
+with the best of them and saved to a model store; scoring always loads models back from
+that store. ``knn_classify`` and ``naive_bayes_classify`` fit with default parameters
+instead.
 """
 
 from __future__ import annotations
 
 import json
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hookline.functions.features import FEATURE_NAMES
 from hookline.operators import classifiers as clf
-from hookline.operators import knn, metrics, splits
+from hookline.operators import knn, metrics, search, splits
+from hookline.plans import networks
 from hookline.plans.profiling import feature_rows
 from hookline.session import scratch_path
+from hookline.sources.tables import tables_mark
 
 SEED = 42
-ROWS_PER_PARTITION = 200_000
 CLASSICAL_MODELS = ["logistic", "forest", "tree", "boosted", "svm", "knn", "naive_bayes"]
+ALL_MODELS = [*CLASSICAL_MODELS, *networks.NETWORK_MODELS]
+DEFAULT_K, DEFAULT_METRIC, DEFAULT_VOTES = 5, "euclidean", "uniform"
 
 
 @dataclass
 class Prepared:
+    """Feature rows by set, each with its standardized features ``z``; training rows have a ``fold``."""
+
     train: DataFrame
     test: DataFrame
     evaluation: DataFrame
     standardizer: clf.Standardizer
-    n_train: int
-
 
-def _vectors(df: DataFrame, std: clf.Standardizer) -> DataFrame:
-    out = std.transform(df, "z")
-    out = out.withColumn("z_vec", array_to_vector(F.col("z")))
-    return clf.assemble(out)
 
-
-_PREPARED: dict[str, Prepared] = {}
-# Folders of completely saved models, by application, tables and name.
+_PREPARED: dict[tuple[str, str], Prepared] = {}
+# What a session has stored, by application, state of the tables and name; complete folders only.
 _SAVED: dict[tuple[str, str, str], str] = {}
 
 
-def prepare(spark: SparkSession, tables: str, seed: int = SEED) -> Prepared:
-    """Feature rows split 80/20 per class, folds on train, standardized, weighted; checkpointed."""
-    key = f"{spark.sparkContext.applicationId}|{tables}|{seed}"
-    if key in _PREPARED:
-        return _PREPARED[key]
-    rows = feature_rows(spark, tables)
-    training = rows.filter(F.col("dataset") == "training")
-    split = splits.stratified_split(training, seed=seed)
-    train = splits.stratified_folds(split.filter(F.col("split") == "train"), seed=seed)
-    test = split.filter(F.col("split") == "test").withColumn("fold", F.lit(-1))
-    evaluation = rows.filter(F.col("dataset") == "evaluation").withColumn("split", F.lit("evaluation"))
-    evaluation = evaluation.withColumn("fold", F.lit(-1))
-    staged = train.unionByName(test).unionByName(evaluation).checkpoint()
-    train_rows = staged.filter(F.col("split") == "train")
-    std = clf.Standardizer.fit(train_rows)
-    ready = clf.with_weights(_vectors(staged, std), train_rows)
-    # Iterative solvers run one job per iteration; size partitions by rows, not by cores.
-    parts = max(1, math.ceil(staged.count() / ROWS_PER_PARTITION))
-    ready = ready.repartition(parts).checkpoint().cache()
-    train_df = ready.filter(F.col("split") == "train")
-    prepared = Prepared(
-        train_df, ready.filter(F.col("split") == "test"), ready.filter(F.col("split") == "evaluation"), std, train_df.count()
-    )
-    _PREPARED[key] = prepared
-    return prepared
-
-
-def fit_and_save(spark: SparkSession, tables: str, name: str, n_iter: int = clf.DEFAULT_N_ITER, seed: int = SEED) -> str:
-    """Tune and refit one classifier, save it to a new folder; returns its path.
-
-    A model is reused only once it has been saved whole.
-    """
-    key = (spark.sparkContext.applicationId, tables, name)
+def prepare(spark: SparkSession, tables: str) -> Prepared:
+    """Feature rows split 80/20 per class, with folds on the training part; checkpointed."""
+    key = (spark.sparkContext.applicationId, tables_mark(spark, tables))
+    if key not in _PREPARED:
+        rows = feature_rows(spark, tables)
+        split = splits.stratified_split(rows.filter(F.col("dataset") == "training"), seed=SEED)
+        train = splits.stratified_folds(split.filter(F.col("split") == "train"), seed=SEED)
+        others = split.filter(F.col("split") == "test").unionByName(
+            rows.filter(F.col("dataset") == "evaluation").withColumn("split", F.lit("evaluation"))
+        )
+        staged = train.unionByName(others.withColumn("fold", F.lit(-1))).checkpoint()
+        standardizer = clf.Standardizer.fit(staged.filter(F.col("split") == "train"))
+        ready = standardizer.transform(staged, "z")
+        _PREPARED[key] = Prepared(*(ready.filter(F.col("split") == s) for s in ("train", "test", "evaluation")), standardizer)
+    return _PREPARED[key]
+
+
+def _stored(spark: SparkSession, tables: str, name: str, write: Callable[[str], None]) -> str:
+    """The folder that ``write`` filled under this name, once per session and state of the tables."""
+    key = (spark.sparkContext.applicationId, tables_mark(spark, tables), name)
     if key not in _SAVED:
-        path = scratch_path(spark, f"model-{name}")
-        _fit_to(spark, tables, name, path, n_iter, seed)
+        path = scratch_path(spark, name)
+        write(path)
         _SAVED[key] = path
     return _SAVED[key]
 
 
-def _fit_to(spark: SparkSession, tables: str, name: str, path: str, n_iter: int, seed: int) -> None:
-    p = prepare(spark, tables, seed)
-    if name == "naive_bayes":
-        candidates, scores = clf.search_naive_bayes(p.train, n_iter, seed)
-        params = candidates[scores.index(max(scores))]
-        clf.fit_naive_bayes(p.train, **params).coalesce(1).write.parquet(f"{path}/model")
-        meta = {"params": params, "fold_scores": scores, "candidates": candidates}
-    elif name == "knn":
-        candidates, scores = knn.search(p.train, f"{path}/folds", n_iter, seed)
-        params = candidates[scores.index(max(scores))]
-        knn.save_index(p.train, f"{path}/index", params["metric"])
-        meta = {"params": params, "fold_scores": scores, "candidates": candidates}
-    else:
-        spec = clf.model_specs(p.n_train)[name]
-        result = clf.random_search(spec, p.train, n_iter=n_iter, seed=seed)
-        result.model.save(f"{path}/pipeline")
-        meta = {"params": result.params, "fold_scores": result.fold_scores, "candidates": result.candidates, "score": spec.score}
-    spark.createDataFrame([(json.dumps(meta, default=str),)], "meta string").coalesce(1).write.text(f"{path}/meta")
+def neighbour_index(spark: SparkSession, tables: str, metric: str) -> str:
+    """The folder of an index over all training rows."""
+    return _stored(spark, tables, f"neighbours-{metric}", lambda path: knn.save_index(prepare(spark, tables).train, path, metric))
+
+
+def fit_and_save(spark: SparkSession, tables: str, name: str) -> str:
+    """Tune and refit one classifier, and save it with a report of its search; returns the folder."""
+
+    def write(path: str) -> None:
+        train = prepare(spark, tables).train
+        if name == "naive_bayes":
+            candidates, scores = clf.search_naive_bayes(train, seed=SEED)
+        else:
+            rows = search.draw_rows(train)
+            tune = knn.search if name == "knn" else lambda *given, **seeded: search.search(*given, name, **seeded)
+            candidates, scores = tune(spark, rows, seed=SEED)
+        best = candidates[scores.index(max(scores))]
+        if name == "naive_bayes":
+            clf.fit_naive_bayes(train, **best).coalesce(1).write.parquet(f"{path}/model")
+        elif name == "knn":
+            neighbour_index(spark, tables, best["metric"])
+        else:
+            search.fit(spark, rows, name, best, f"{path}/model", SEED)
+        search.write_report(spark, f"{path}/report", {"best": best, "candidates": candidates, "scores": scores})
+
+    return _stored(spark, tables, f"model-{name}", write)
+
+
+def search_report(spark: SparkSession, tables: str, name: str) -> dict:
+    """``best`` parameters of a classifier, all its ``candidates`` and their ``scores``."""
+    return search.read_report(spark, f"{fit_and_save(spark, tables, name)}/report")
 
 
 def score_saved(spark: SparkSession, tables: str, name: str, df: DataFrame) -> DataFrame:
-    """Load a saved classifier and add ``pred_label`` and ``phishing_score``."""
+    """Load a saved classifier and add ``pred_label`` and ``phishing_score`` to rows with features and ``z``."""
     path = fit_and_save(spark, tables, name)
-    meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
     if name == "naive_bayes":
         return clf.score_naive_bayes(spark.read.parquet(f"{path}/model").collect(), df)
     if name == "knn":
-        return knn.classify(knn.load_index(spark, f"{path}/index"), df, meta["params"]["k"], meta["params"]["weights"])
-    model = PipelineModel.load(f"{path}/pipeline")
-    return clf.predict_scores(model, df, meta["score"])
+        best = search_report(spark, tables, name)["best"]
+        index = knn.load_index(spark, neighbour_index(spark, tables, best["metric"]))
+        return knn.classify(index, df, best["k"], best["weights"])
+    return search.score_rows(df, name, search.load(spark, f"{path}/model"))
 
 
-def _test_scores(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    p = prepare(spark, tables)
-    scored = score_saved(spark, tables, name, p.test)
-    return scored.select("line_no", F.col("pred_label").alias("prediction"), "phishing_score")
+def _scores(scored: DataFrame, *more: Column) -> DataFrame:
+    return scored.select("line_no", F.col("pred_label").alias("prediction"), "phishing_score", *more)
+
+
+def _test_scores(spark: SparkSession, tables: str, name: str, *shown: str) -> DataFrame:
+    """Scores of the test rows, with the chosen parameters that are to be ``shown``."""
+    best = search_report(spark, tables, name)["best"]
+    return _scores(score_saved(spark, tables, name, prepare(spark, tables).test), *(F.lit(best[p]).alias(p) for p in shown))
 
 
 def fit_logistic(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,20 +147,31 @@ def fit_svm(spark: SparkSession, tables: str) -> DataFrame:
     return _test_scores(spark, tables, "svm")
 
 
-def knn_classify(spark: SparkSession, tables: str) -> DataFrame:
-    return _test_scores(spark, tables, "knn")
+def fit_knn(spark: SparkSession, tables: str) -> DataFrame:
+    return _test_scores(spark, tables, "knn", "k", "weights", "metric")
+
 
+def fit_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
+    return _test_scores(spark, tables, "naive_bayes", "var_smoothing")
 
-def naive_bayes_classify(spark: SparkSession, tables: str) -> DataFrame:
-    return _test_scores(spark, tables, "naive_bayes")
+
+def knn_classify(spark: SparkSession, tables: str, k: int = DEFAULT_K, metric: str = DEFAULT_METRIC, weights: str = DEFAULT_VOTES) -> DataFrame:
+    """Test rows by their ``k`` nearest training rows."""
+    index = knn.load_index(spark, neighbour_index(spark, tables, metric))
+    return _scores(knn.classify(index, prepare(spark, tables).test, k, weights))
+
+
+def naive_bayes_classify(spark: SparkSession, tables: str, var_smoothing: float = 1e-9) -> DataFrame:
+    """Test rows by Gaussian naive Bayes over the raw features of all training rows."""
+    p = prepare(spark, tables)
+    return _scores(clf.score_naive_bayes(clf.fit_naive_bayes(p.train, var_smoothing=var_smoothing).collect(), p.test))
 
 
 def random_search(spark: SparkSession, tables: str, model: str = "tree") -> DataFrame:
-    """Candidates of one seeded search with their mean fold F1; the refit best is saved."""
-    path = fit_and_save(spark, tables, model)
-    meta = json.loads(spark.read.text(f"{path}/meta").collect()[0][0])
+    """Candidates of one seeded search with their mean fold F1; the refitted best is saved."""
+    report = search_report(spark, tables, model)
     rows = [
-        (model, i, json.dumps(c), float(s), c == meta["params"]) for i, (c, s) in enumerate(zip(meta["candidates"], meta["fold_scores"]))
+        (model, i, json.dumps(c), float(s), c == report["best"]) for i, (c, s) in enumerate(zip(report["candidates"], report["scores"]))
     ]
     return spark.createDataFrame(rows, "model string, candidate int, params string, mean_f1 double, best boolean")
 
@@ -180,57 +189,59 @@ def balance_weights(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
+    """Each feature's share in what the splits of the tuned forest and tree gained."""
     out = []
     for name in ("forest", "tree"):
-        path = fit_and_save(spark, tables, name)
-        model = PipelineModel.load(f"{path}/pipeline")
-        out += [(name, f, w) for f, w in clf.importances(model, FEATURE_NAMES)]
+        shares = search.importances(search.load(spark, f"{fit_and_save(spark, tables, name)}/model"))
+        out += [(name, f, float(w)) for f, w in zip(FEATURE_NAMES, shares)]
     return spark.createDataFrame(out, "model string, feature string, importance double")
 
 
 def score_evaluation_set(spark: SparkSession, tables: str) -> DataFrame:
     """Every saved classifier applied to the evaluation rows."""
-    p = prepare(spark, tables)
-    parts = []
-    for name in CLASSICAL_MODELS:
-        scored = score_saved(spark, tables, name, p.evaluation)
-        parts.append(scored.select(F.lit(name).alias("model"), "line_no", F.col("pred_label").alias("prediction"), "phishing_score"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = prepare(spark, tables).evaluation
+    parts = [_scores(score_saved(spark, tables, name, rows)).withColumn("model", F.lit(name)) for name in CLASSICAL_MODELS]
+    return reduce(DataFrame.unionByName, parts).select("model", "line_no", "prediction", "phishing_score")
 
 
-def _all_scores(spark: SparkSession, tables: str) -> DataFrame:
-    p = prepare(spark, tables)
-    parts = []
-    for name in CLASSICAL_MODELS:
-        for set_name, df in (("test", p.test), ("evaluation", p.evaluation)):
-            scored = score_saved(spark, tables, name, df)
-            parts.append(
-                scored.select(
-                    F.lit(name).alias("model"), F.lit(set_name).alias("set"), "line_no",
-                    F.col("label").alias("true_label"), "pred_label", "phishing_score",
-                )
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows, accuracy and phishing ROC area of every classifier on the test and evaluation sets.
-
-    The metrics read the scores several times, so every model scores its rows once into a table.
+def model_scores(spark: SparkSession, tables: str, names: list[str] = ALL_MODELS) -> DataFrame:
+    """What trained models say about every row: model, set, line_no, true_label, pred_label, phishing_score.
+
+    Sets are ``train``, ``test`` and ``evaluation``; ``train`` has only the rows that the
+    model learned from. Every model scores its rows once per session, into a table.
     """
-    path = scratch_path(spark, "scores")
-    _all_scores(spark, tables).write.parquet(path)
-    return metrics.model_scores(spark.read.parquet(path), ["model", "set"]).select(
-        "model", "set", F.col("rows").cast("long"), "accuracy", "auc"
-    )
+    p = prepare(spark, tables)
+    rows = p.train.unionByName(p.test).unionByName(p.evaluation)
+    truth = rows.select("line_no", F.col("label").alias("true_label"), F.col("split").alias("set"))
+
+    def write(name: str, path: str) -> None:
+        if name in networks.NETWORK_MODELS:
+            scored = networks.scores(spark, tables, networks.NETWORK_MODELS[name], "net_train", "test", "evaluation")
+        else:
+            scored = _scores(score_saved(spark, tables, name, rows))
+        scored.join(truth, "line_no").select(
+            F.lit(name).alias("model"), "set", "line_no", "true_label", F.col("prediction").alias("pred_label"), "phishing_score"
+        ).write.parquet(path)
+
+    return spark.read.parquet(*(_stored(spark, tables, f"scores-{name}", partial(write, name)) for name in names))
+
+
+def model_comparison(spark: SparkSession, tables: str, names: list[str] = ALL_MODELS) -> DataFrame:
+    """Rows, accuracy and phishing ROC area of trained models on the test and evaluation sets."""
+    scored = model_scores(spark, tables, names).where("set <> 'train'")
+    return metrics.model_scores(scored, ["model", "set"]).select("model", "set", F.col("rows").cast("long"), "accuracy", "auc")
+
+
+def trained_model_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-class precision, recall and F1 of every trained model on each set; a gap from ``train`` shows overfitting."""
+    return metrics.classification_report(model_scores(spark, tables), ["model", "set"])
+
+
+def trained_model_roc(spark: SparkSession, tables: str) -> DataFrame:
+    """The phishing ROC curve of every trained model on the test and evaluation sets."""
+    return metrics.roc_curve(model_scores(spark, tables).where("set <> 'train'"), ["model", "set"])
 
 
 def classifier_study(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole study: fit and save all seven classifiers, then report per model and set."""
-    return model_comparison(spark, tables)
+    """The whole study of classical models: tune, refit and save all seven, then report per model and set."""
+    return model_comparison(spark, tables, CLASSICAL_MODELS)

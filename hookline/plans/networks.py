@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from hookline.operators import charnet, metrics, sequences, splits
 from hookline.plans.urls import clean_labeled
 from hookline.session import scratch_path
+from hookline.sources.tables import tables_mark
 
 SEED = 42
 NETWORKS = ["cnn", "cnn_lstm"]
+NETWORK_MODELS = {"char_cnn": "cnn", "char_cnn_lstm": "cnn_lstm"}
 
 
 def network_splits(spark: SparkSession, tables: str, seed: int = SEED) -> DataFrame:
@@ -51,7 +53,7 @@ _TRAINED: dict[tuple[str, str, str], tuple[str, list[dict], int]] = {}
 
 
 def encoded(spark: SparkSession, tables: str) -> Encoded:
-    key = (spark.sparkContext.applicationId, tables)
+    key = (spark.sparkContext.applicationId, tables_mark(spark, tables))
     if key in _ENCODED:
         return _ENCODED[key]
     rows = network_splits(spark, tables).checkpoint()
@@ -83,7 +85,7 @@ def encode_chars(spark: SparkSession, tables: str) -> DataFrame:
 
 def trained(spark: SparkSession, tables: str, kind: str) -> tuple[str, list[dict], int]:
     """Train (once per run) and save a network; returns (weights path, history, best epoch)."""
-    key = (spark.sparkContext.applicationId, tables, kind)
+    key = (spark.sparkContext.applicationId, tables_mark(spark, tables), kind)
     if key in _TRAINED:
         return _TRAINED[key]
     e = encoded(spark, tables)
@@ -96,19 +98,20 @@ def trained(spark: SparkSession, tables: str, kind: str) -> tuple[str, list[dict
     return _TRAINED[key]
 
 
-def _scores(spark: SparkSession, tables: str, kind: str, part: str) -> DataFrame:
+def scores(spark: SparkSession, tables: str, kind: str, *parts: str) -> DataFrame:
+    """A trained network's predictions for the rows of some parts of ``network_splits``."""
     path, _, _ = trained(spark, tables, kind)
     weights = charnet.load_weights(spark, path)
-    rows = encoded(spark, tables).rows.filter(F.col("part") == part)
+    rows = encoded(spark, tables).rows.filter(F.col("part").isin(*parts))
     return charnet.predict(weights, kind, rows)
 
 
 def fit_char_cnn(spark: SparkSession, tables: str) -> DataFrame:
-    return _scores(spark, tables, "cnn", "test")
+    return scores(spark, tables, "cnn", "test")
 
 
 def fit_char_cnn_lstm(spark: SparkSession, tables: str) -> DataFrame:
-    return _scores(spark, tables, "cnn_lstm", "test")
+    return scores(spark, tables, "cnn_lstm", "test")
 
 
 def training_history(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +131,7 @@ def char_network_study(spark: SparkSession, tables: str) -> DataFrame:
     parts = []
     for kind in NETWORKS:
         for part in ("test", "evaluation"):
-            s = _scores(spark, tables, kind, part).join(labels, "line_no")
+            s = scores(spark, tables, kind, part).join(labels, "line_no")
             parts.append(s.select(F.lit(kind).alias("model"), F.lit(part).alias("set"), "true_label",
                                   F.col("prediction").alias("pred_label"), "phishing_score"))
     scored = parts[0]

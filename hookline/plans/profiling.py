@@ -9,6 +9,7 @@ from hookline.functions.features import FEATURE_NAMES
 from hookline.operators import profile, splits
 from hookline.plans.urls import CLEAN_ROWS_SQL, clean_labeled, features_of_clean
 from hookline.session import checkpoint_root
+from hookline.sources.tables import tables_mark
 
 NUMERIC_COLUMNS = ["label", *FEATURE_NAMES]
 LENGTH_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -21,10 +22,10 @@ def feature_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Feature table rows with ``line_no`` and ``dataset``.
 
     The feature table is the one expensive input every profile and model job
-    shares, so it is computed once per session and table folder and written
+    shares, so it is computed once per session and state of the tables, and written
     to the shared checkpoint folder; later jobs read the stored rows.
     """
-    key = (spark.sparkContext.applicationId, tables)
+    key = (spark.sparkContext.applicationId, tables_mark(spark, tables))
     if key not in _FEATURE_ROWS:
         checkpoint_root(spark)
         _FEATURE_ROWS[key] = features_of_clean(spark, tables, keep=["line_no", "dataset"]).checkpoint()

@@ -27,3 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
     """Scan one table, optionally pruned to ``columns``."""
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
+
+
+def tables_mark(spark: SparkSession, folder: str, names: tuple[str, ...] = (LABELED_URLS, SUFFIX_RULES)) -> str:
+    """Tells the present state of some tables: it changes with the names, sizes and times of their files."""
+    marks, context = [folder], spark.sparkContext
+    for name in names:
+        path = context._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(context._jsc.hadoopConfiguration()).listStatus(path)
+        marks += sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return "\n".join(marks)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 import random
 
@@ -11,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hookline.functions.features import FEATURE_NAMES
-from hookline.operators import charnet, classifiers, knn, sequences
+from hookline.operators import charnet, classifiers, knn, linear, search, sequences, trees
+from hookline.plans import models
 
 
 def _feature_frame(spark, n=300, seed=4):
@@ -98,36 +98,155 @@ def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir):
         assert got[qid].phishing_score == pytest.approx(w0 / k)
 
 
-def test_every_search_scores_its_candidates(spark):
-    df, _, _ = _feature_frame(spark, n=90)
-    data = classifiers.assemble(df).withColumn("fold", (F.col("line_no") % 3).cast("int"))
-    assert 0 < classifiers.random_search(classifiers.model_specs(90)["tree"], data, n_iter=1).fold_scores[0] <= 1
-    candidates, scores = classifiers.search_naive_bayes(data, 2)
+def _search_rows(spark, n=240):
+    df, x, y = _feature_frame(spark, n=n)
+    return df.withColumn("fold", (F.col("line_no") % 3).cast("int")), x, y, np.arange(1, n + 1) % 3
+
+
+def test_naive_bayes_search_equals_fitting_every_fold(spark):
+    train, _, y, fold = _search_rows(spark)
+    candidates, scores = classifiers.search_naive_bayes(train, 3)
+    assert len({c["var_smoothing"] for c in candidates}) == 3
+    for candidate, score in zip(candidates, scores):
+        f1 = []
+        for held in range(3):
+            model = classifiers.fit_naive_bayes(train.filter(F.col("fold") != held), **candidate).collect()
+            scored = classifiers.score_naive_bayes(model, train.filter(F.col("fold") == held)).orderBy("line_no").collect()
+            f1.append(search.f1_of_ones(y[fold == held], np.array([r.pred_label for r in scored])))
+        assert score == pytest.approx(np.mean(f1))
+
+
+def test_knn_search_equals_classifying_every_fold(spark, monkeypatch):
+    monkeypatch.setattr(knn, "QUERY_STEP", 30)
+    train, x, y, fold = _search_rows(spark)
+    candidates, scores = knn.search(spark, search.draw_rows(train), 6)
+    for p, score in zip(candidates, scores):
+        f1 = []
+        for held in range(3):
+            fit = fold != held
+            spread = np.where(x[fit].std(axis=0) > 0, x[fit].std(axis=0), 1)
+            z, guess = (x - x[fit].mean(axis=0)) / spread, []
+            for q in z[~fit]:
+                d = np.abs(z[fit] - q).sum(axis=1) if p["metric"] == "manhattan" else np.sqrt(((z[fit] - q) ** 2).sum(axis=1))
+                best = np.argsort(d, kind="stable")[: p["k"]]
+                w = np.ones(len(best)) if p["weights"] == "uniform" else (d[best] == 0) if d[best][0] == 0 else 1 / d[best]
+                guess.append(int(w[y[fit][best] == 0].sum() < w[y[fit][best] == 1].sum()))
+            f1.append(search.f1_of_ones(y[~fit], np.array(guess)))
+        assert score == pytest.approx(np.mean(f1))
+
+
+def _best_split(x, g, h, leaf, ridge):
+    """Highest sum of g² / h over two sides, by trying every value of every feature."""
+    found = (g.sum() ** 2 / (h.sum() + ridge), None)
+    for f in range(x.shape[1]):
+        for cut in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= cut
+            if min(h[left].sum(), h[~left].sum()) >= leaf:
+                gain = sum(g[s].sum() ** 2 / (h[s].sum() + ridge) for s in (left, ~left))
+                if gain > found[0] + 1e-9:
+                    found = gain, (f, cut)
+    return found
+
+
+@pytest.mark.parametrize("leaf, ridge", [(1, 0), (9, 0), (3, 1)])
+def test_small_tree_takes_the_best_splits(leaf, ridge):
+    rng = np.random.default_rng(leaf)
+    x = rng.integers(0, 9, (150, 5)).astype(float)
+    y = (x[:, 1] + x[:, 2] + rng.integers(0, 6, 150) > 9).astype(float)
+    edges, h = trees.bin_edges(x), rng.integers(0, 3, 150).astype(float)
+    grown, at = trees.grow(trees.to_bins(x, edges), 1, y * h, h, trees.Shape(3, 5, leaf, 2, ridge), rng)
+    rows = {0: np.ones(150, bool)}
+    for node in range(len(grown.feature)):
+        inside = rows[node]
+        assert grown.value[node] == pytest.approx((y * h)[inside].sum() / (h[inside].sum() + ridge))
+        if grown.feature[node] >= 0:
+            f, left = grown.feature[node], grown.left[node]
+            goes_left = x[:, f] <= edges[f][grown.cut[node]]
+            rows[left], rows[left + 1] = inside & goes_left, inside & ~goes_left
+            want, _ = _best_split(x[inside], (y * h)[inside], h[inside], leaf, ridge)
+            assert sum((y * h)[s].sum() ** 2 / (h[s].sum() + ridge) for s in (rows[left], rows[left + 1])) == pytest.approx(want)
+        else:
+            assert (at[0][inside] == node).all()
+
+
+def test_random_cuts_and_split_sizes_are_kept():
+    rng = np.random.default_rng(8)
+    x, y = rng.random((400, 6)), rng.integers(0, 2, 400).astype(float)
+    bins = trees.to_bins(x, trees.bin_edges(x))
+    grown, at = trees.grow(bins, 2, np.tile(y, 2), np.ones(800), trees.Shape(30, 2, 4, 25, random_cuts=True), rng)
+    sizes = np.bincount(at[0], minlength=len(grown.feature))
+    assert sizes[sizes > 0].min() >= 4 and len(np.unique(at[0])) > 5 and not set(at[0]) & set(at[1])
+    none, _ = trees.grow(bins, 1, y, np.ones(400), trees.Shape(30, 2, 4, 401), rng)
+    assert list(none.feature) == [-1]
+
+
+@pytest.mark.parametrize("absolute", [False, True])
+@pytest.mark.parametrize("loss", [linear.logistic_loss, linear.squared_hinge_loss])
+def test_linear_weights_are_optimal(loss, absolute):
+    rng = np.random.default_rng(4)
+    x, weight = rng.normal(size=(300, 7)), rng.random(300) + 0.5
+    x[:, 3] = 0.0
+    y = (x[:, 0] - x[:, 1] + rng.normal(size=300) > 0.5).astype(int)
+    w = linear.minimize(x, y, weight, loss, 20.0, absolute)
+    slope = np.column_stack([x, np.ones(300)]).T @ (weight * loss(x @ w[:-1] + w[-1], y)[1])
+    assert abs(slope[-1]) < 0.05
+    for pull, at in zip(slope[:-1], w[:-1]):
+        if not absolute:
+            assert pull + 20 * at == pytest.approx(0, abs=0.05)
+        elif at:
+            assert pull + 20 * np.sign(at) == pytest.approx(0, abs=0.05)
+        else:
+            assert abs(pull) <= 20.05
+
+
+@pytest.mark.parametrize("name", sorted(search.CLASSIFIERS))
+def test_saved_models_score_like_the_fitted_ones(spark, workdir, name):
+    train, x, y, _ = _search_rows(spark)
+    rows = search.draw_rows(train)
+    candidates, scores = search.search(spark, rows, name, 2, seed=1)
     assert candidates[0] != candidates[1] and all(0 < s <= 1 for s in scores)
+    best = candidates[0] | ({"trees": 60} if name == "forest" else {})
+    search.fit(spark, rows, name, best, f"{workdir}/model")
+    model = search.load(spark, f"{workdir}/model")
+    assert len(model) == (2 if name == "forest" else 1)
+    got = search.score_rows(train, name, model).orderBy("line_no").collect()
+    if name != "forest":
+        _, margins = search.CLASSIFIERS[name].fit(rows, np.ones(len(y), bool), best, np.random.default_rng([42, 0]))
+        assert [r.pred_label for r in got] == [int(m > 0) for m in margins]
+    assert np.mean([r.pred_label == label for r, label in zip(got, y)]) > 0.7
+    scores = np.array([r.phishing_score for r in got])
+    assert scores[y == 0].mean() > scores[y == 1].mean()
+    if "leaf" in best:
+        shares = search.importances(model)
+        assert len(shares) == 27 and shares.min() >= 0 and shares.sum() == pytest.approx(1)
+
+
+def test_rows_to_fit_on_are_bounded(spark):
+    train, x, _, _ = _search_rows(spark)
+    some = search.draw_rows(train, 50)
+    assert len(some.y) == 50 and {tuple(r) for r in some.x} <= {tuple(r) for r in x}
+
+
+# The least accuracy on test rows that a tuned model has to reach.
+FLOORS = {"logistic": 0.8, "forest": 0.85, "tree": 0.8, "boosted": 0.85, "svm": 0.8, "knn": 0.85, "naive_bayes": 0.7}
+
+
+def test_tuned_models_reach_their_accuracy(spark, small_tables):
+    found = {r.model: r for r in models.classifier_study(spark, small_tables).where("set = 'test'").collect()}
+    assert {m for m in FLOORS if found[m].accuracy < FLOORS[m]} == set()
+    assert {r.rows for r in found.values()} == {models.prepare(spark, small_tables).test.count()}
+    report = models.search_report(spark, small_tables, "boosted")
+    assert len(report["candidates"]) == len(report["scores"]) == 36
 
 
-def test_knn_search_scores_its_candidates(spark, workdir, monkeypatch):
-    monkeypatch.setattr(knn, "save_index", functools.partial(knn.save_index, pivots=2))
-    df, _, _ = _feature_frame(spark, n=60)
-    data = df.withColumn("fold", (F.col("line_no") % 3).cast("int")).withColumn("z", F.array(*[F.col(c) for c in FEATURE_NAMES[:4]]))
-    candidates, scores = knn.search(data, os.path.join(workdir, "folds"), 1)
-    assert 3 <= candidates[0]["k"] <= knn.K_MAX and 0 < scores[0] <= 1
-
-
-def test_saved_tree_scores_identically(spark, workdir):
-    df, _, _ = _feature_frame(spark)
-    data = classifiers.assemble(df).withColumn("fold", (F.col("line_no") % 3).cast("int"))
-    spec = classifiers.model_specs(300)["tree"]
-    result = classifiers.random_search(spec, data, n_iter=2, seed=1, parallelism=2)
-    path = os.path.join(workdir, "tree")
-    result.model.save(path)
-    from pyspark.ml import PipelineModel
-
-    a = classifiers.predict_scores(result.model, data).select("line_no", "pred_label", "phishing_score").collect()
-    b = classifiers.predict_scores(PipelineModel.load(path), data).select("line_no", "pred_label", "phishing_score").collect()
-    assert sorted(a) == sorted(b)
-    imp = classifiers.importances(result.model)
-    assert len(imp) == 27 and abs(sum(w for _, w in imp) - 1) < 1e-6 and min(w for _, w in imp) >= 0
+def test_default_neighbours_and_tuned_ones(spark, small_tables):
+    tuned = models.fit_knn(spark, small_tables).collect()
+    best = {name: getattr(tuned[0], name) for name in ("k", "weights", "metric")}
+    again = {r.line_no: tuple(r) for r in models.knn_classify(spark, small_tables, **best).collect()}
+    assert {r.line_no: tuple(r)[:3] for r in tuned} == again
+    bayes = models.fit_naive_bayes(spark, small_tables).collect()
+    again = models.naive_bayes_classify(spark, small_tables, bayes[0].var_smoothing).collect()
+    assert {tuple(r)[:3] for r in bayes} == set(map(tuple, again))
 
 
 @pytest.mark.parametrize("kind", ["cnn", "cnn_lstm"])
