@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from hookline.sources.tables import tables_mark
 SEED = 42
 CLASSICAL_MODELS = ["logistic", "forest", "tree", "boosted", "svm", "knn", "naive_bayes"]
 ALL_MODELS = [*CLASSICAL_MODELS, *networks.NETWORK_MODELS]
+MODELS_AT_ONCE = 4
 DEFAULT_K, DEFAULT_METRIC, DEFAULT_VOTES = 5, "euclidean", "uniform"
 
 
@@ -197,18 +199,12 @@ def feature_importances(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, feature string, importance double")
 
 
-def score_evaluation_set(spark: SparkSession, tables: str) -> DataFrame:
-    """Every saved classifier applied to the evaluation rows."""
-    rows = prepare(spark, tables).evaluation
-    parts = [_scores(score_saved(spark, tables, name, rows)).withColumn("model", F.lit(name)) for name in CLASSICAL_MODELS]
-    return reduce(DataFrame.unionByName, parts).select("model", "line_no", "prediction", "phishing_score")
-
-
 def model_scores(spark: SparkSession, tables: str, names: list[str] = ALL_MODELS) -> DataFrame:
     """What trained models say about every row: model, set, line_no, true_label, pred_label, phishing_score.
 
     Sets are ``train``, ``test`` and ``evaluation``; ``train`` has only the rows that the
-    model learned from. Every model scores its rows once per session, into a table.
+    model learned from. Every model scores its rows once per session, into a table. Models
+    are fitted side by side, since a network alone keeps only one core busy.
     """
     p = prepare(spark, tables)
     rows = p.train.unionByName(p.test).unionByName(p.evaluation)
@@ -223,7 +219,16 @@ def model_scores(spark: SparkSession, tables: str, names: list[str] = ALL_MODELS
             F.lit(name).alias("model"), "set", "line_no", "true_label", F.col("prediction").alias("pred_label"), "phishing_score"
         ).write.parquet(path)
 
-    return spark.read.parquet(*(_stored(spark, tables, f"scores-{name}", partial(write, name)) for name in names))
+    if set(names) & set(networks.NETWORK_MODELS):
+        networks.encoded(spark, tables)  # both networks read it
+    with ThreadPoolExecutor(MODELS_AT_ONCE) as pool:
+        return spark.read.parquet(*pool.map(lambda name: _stored(spark, tables, f"scores-{name}", partial(write, name)), reversed(names)))
+
+
+def score_evaluation_set(spark: SparkSession, tables: str) -> DataFrame:
+    """Every saved classical model applied to the evaluation rows."""
+    scored = model_scores(spark, tables, CLASSICAL_MODELS).where("set = 'evaluation'")
+    return scored.select("model", "line_no", F.col("pred_label").alias("prediction"), "phishing_score")
 
 
 def model_comparison(spark: SparkSession, tables: str, names: list[str] = ALL_MODELS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hookline.functions.features import FEATURE_NAMES
 from hookline.operators import charnet, classifiers, knn, linear, search, sequences, trees
-from hookline.plans import models
+from hookline.plans import models, networks
 
 
 def _feature_frame(spark, n=300, seed=4):
@@ -271,6 +271,27 @@ def test_network_gradients(kind, monkeypatch):
             assert (lp - lm) / 2e-6 == pytest.approx(g[name][idx], rel=1e-4, abs=1e-8), name
 
 
+@pytest.mark.parametrize("kind", ["cnn", "cnn_lstm"])
+def test_groups_of_a_batch_add_up_to_it(kind, monkeypatch):
+    monkeypatch.setattr(charnet, "DROPOUT", 0.0)
+    rng = np.random.default_rng(1)
+    w = {k: v.astype(np.float64) for k, v in charnet.init_weights(kind, 9, 1).items()}
+    ids = rng.integers(1, 9, size=(50, 60)) * (np.arange(60) < rng.integers(0, 61, 50)[:, None])
+    y = rng.integers(0, 2, 50)
+    loss, whole = charnet.loss_and_grads(kind, w, ids, y, rng)
+    total, correct, parts = charnet.batch_gradients(kind, w, ids, y, rng)
+    p = charnet.predict_proba(kind, w, ids, 7)
+    assert total / 50 == pytest.approx(loss) and correct == (p.argmax(axis=1) == y).sum()
+    for name in whole:
+        assert np.allclose(whole[name], parts[name], atol=1e-9), name
+
+
+def test_networks_reach_their_accuracy(spark, tables):
+    report = networks.char_network_study(spark, tables).collect()
+    assert len(report) == 4 and min(r.accuracy for r in report if r.set == "test") >= 0.85
+    assert {r.model for r in networks.training_history(spark, tables).where("best").collect()} == {"cnn", "cnn_lstm"}
+
+
 def test_sequence_length_and_vocabulary(spark):
     df = spark.createDataFrame([("a",), ("ab",), ("abcdefghij",)], "url string")
     assert sequences.sequence_length(df).collect()[0].seq_len == 9
