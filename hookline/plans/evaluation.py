@@ -128,33 +128,21 @@ def verdict_evaluation(spark: SparkSession, tables: str, detector: str = DEFAULT
 def align_evaluation_sets(
     spark: SparkSession, tables: str, detector: str = DEFAULT_DETECTOR, out_dir: str | None = None
 ) -> DataFrame:
-    """Both sides cut to common URLs, one row per URL each, written to new paths; joined labels returned."""
+    """Both sides cut to common URLs, one row per URL each; joined labels returned.
+
+    Writes ``truth``, ``verdicts`` and ``report`` (rows before and after on each side) to new
+    folders below ``out_dir``.
+    """
     truth = evaluation_truth(spark, tables)
     v = verdicts.detector_rows(read_table(spark, tables, DETECTOR_VERDICTS), detector).drop("phishing_score")
     t1, v1 = verdicts.align_tables(truth, v)
     base = out_dir or scratch_path(spark, "aligned")
     files.write_new_table(t1.select("url", "label"), f"{base}/truth", "parquet")
     files.write_new_table(v1.select("url", "label"), f"{base}/verdicts", "parquet")
-    a = spark.read.parquet(f"{base}/truth").select("url", F.col("label").alias("true_label"))
-    b = spark.read.parquet(f"{base}/verdicts").select("url", F.col("label").alias("pred_label"))
-    return a.join(b, "url")
-
-
-def alignment_report(spark: SparkSession, tables: str, detector: str = DEFAULT_DETECTOR) -> DataFrame:
-    """Rows before and after alignment on each side."""
-    truth = evaluation_truth(spark, tables)
-    v = verdicts.detector_rows(read_table(spark, tables, DETECTOR_VERDICTS), detector)
-    t1, v1 = verdicts.align_tables(truth, v)
-    parts = [
-        truth.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("truth_before").alias("side"), "rows"),
-        t1.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("truth_after").alias("side"), "rows"),
-        v.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("verdicts_before").alias("side"), "rows"),
-        v1.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("verdicts_after").alias("side"), "rows"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    a, b = spark.read.parquet(f"{base}/truth"), spark.read.parquet(f"{base}/verdicts")
+    sides = {"truth_before": truth, "truth_after": a, "verdicts_before": v, "verdicts_after": b}
+    files.report_counts(spark, {side: rows.count() for side, rows in sides.items()}, f"{base}/report")
+    return a.select("url", F.col("label").alias("true_label")).join(b.select("url", F.col("label").alias("pred_label")), "url")
 
 
 def detector_comparison(spark: SparkSession, tables: str) -> DataFrame:

@@ -164,10 +164,17 @@ def _split_by_class(spark: SparkSession, tables: str, phishing_out: str | None,
 
 
 def split_labeled_by_class(
-    spark: SparkSession, tables: str, phishing_out: str | None = None, legitimate_out: str | None = None
+    spark: SparkSession, tables: str, phishing_out: str | None = None, legitimate_out: str | None = None, report_out: str | None = None
 ) -> DataFrame:
-    """Clean the list, write each class to its own output and return the rows written."""
+    """Clean the list, write each class to its own output and return the rows written.
+
+    The rows written per class are logged and stored in ``report_out``.
+    """
     written = _split_by_class(spark, tables, phishing_out, legitimate_out)
+    counts = {"phishing": 0, "legitimate": 0}
+    for label, rows in written.groupBy("label").count().collect():
+        counts["legitimate" if label else "phishing"] = rows
+    files.report_counts(spark, counts, report_out or scratch_path(spark, "class-counts"))
     return written.select("line_no", "url", "label")
 
 
