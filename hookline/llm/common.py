@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -47,9 +49,19 @@ def worker_cache(kind: str) -> dict:
     """What this Python worker keeps between tasks for one kind of work; asking for another kind frees it."""
     if _cache[0] != kind:
         _cache[:] = [kind, {}]
+        give_back_memory()
     return _cache[1]
 
 
+def give_back_memory() -> None:
+    """Return memory that this process has freed to the system, where its C library can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z and nothing else."""
     return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")

@@ -11,6 +11,7 @@ have been replaced consistently: equal values by equal ones.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import map_rows, materialize
+from hookline.llm.common import map_rows, materialize, worker_cache
 from hookline.operators.common import bounded_broadcast
 
 WINDOW = 8
@@ -154,12 +155,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _search_part(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(items)
-    made: list[BenchmarkIndex] = []
+    name = uuid.uuid4().hex
 
     def search(rows: dict[str, list]) -> dict[str, list]:
-        if not made:
-            made.append(BenchmarkIndex(shipped.value))
-        found = [(doc, *match) for doc, text in zip(rows["doc_id"], rows["text"]) for match in made[0].search(text)]
+        made = worker_cache("benchmark")
+        if name not in made:
+            made.clear()
+            made[name] = BenchmarkIndex(shipped.value)
+        found = [(doc, *match) for doc, text in zip(rows["doc_id"], rows["text"]) for match in made[name].search(text)]
         names = ("doc_id", "item_id", "cover", "matched", "first_word", "same_values")
         return dict(zip(names, zip(*found))) if found else {n: [] for n in names}
 

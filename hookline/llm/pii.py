@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import bound_batches, map_rows
+from hookline.llm.common import bound_batches, map_rows, worker_cache
 
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -230,6 +230,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def replace(rows: dict[str, list]) -> dict[str, list]:
         if not surrogates:
+            worker_cache("surrogates")  # frees what earlier work kept
             surrogates.append(Surrogates(key.encode()))
         done = [replace_entities(t, surrogates[0]) for t in rows["text"]]
         return {"doc_id": rows["doc_id"], "text": [t for t, _ in done], "kinds": [k for _, k in done]}
@@ -244,6 +245,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     @F.arrow_udf("string")
     def replace(texts: pa.Array) -> pa.Array:
         if not surrogates:
+            worker_cache("surrogates")  # frees what earlier work kept
             surrogates.append(Surrogates(key.encode()))
         return pa.array([replace_entities(t, surrogates[0])[0] for t in texts.to_pylist()], pa.string())
 

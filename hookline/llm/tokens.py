@@ -29,7 +29,7 @@ _SAMPLES = ["a", " Words", "Über", " naïvely", " THE", "xqzjk", " Ça"]
 # The printable stand-ins of bytes in byte-level vocabularies: printable bytes stand for themselves.
 _PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _STAND_INS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PLAIN)}
-# Characters of distinct pieces a worker remembers before it starts afresh.
+# Characters of distinct pieces a worker remembers, counting what each takes besides.
 CACHE_CHARS = 40_000_000
 _PIECE_OVERHEAD = 100
 
@@ -52,7 +52,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
+        # Ids by piece, and those of the time before, from which pieces still in use come back.
         self._known: dict[str, bytes | None] = {}
+        self._former: dict[str, bytes | None] = {}
         self._size = 0
         # How the vocabulary's model sees a word; none, if no way gives the same ids for the samples.
         ways: tuple[Callable[[str], str], ...] = (lambda w: w, lambda w: w.strip().lower())
@@ -65,7 +67,11 @@ class Encoder:
 
     def _encode_word(self, word: str, view: Callable[[str], str]) -> bytes:
         """Ids of one word by the model alone, without normalizing and splitting."""
-        units = view(word).encode().decode("latin-1").translate(_STAND_INS)
+        seen = view(word)
+        if seen.isascii():  # letters, perhaps after a space
+            units = seen.replace(" ", chr(_STAND_INS[32]))
+        else:
+            units = seen.encode().decode("latin-1").translate(_STAND_INS)
         return array("I", [t.id for t in self._tokenizer.model.tokenize(units)]).tobytes()
 
     def _encode_pieces(self, pieces: list[str]) -> None:
@@ -84,12 +90,16 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        if self._size > CACHE_CHARS:
-            self._known, self._size = {}, 0
-        known = self._known
+        if self._size > CACHE_CHARS // 2:
+            self._former, self._known, self._size = self._known, {}, 0
+        known, former = self._known, self._former
         cut = [_PIECE.findall(t) if t else [] for t in texts]
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        self._encode_pieces(new)
+        missing = set().union(*cut).difference(known)
+        again = missing.intersection(former)
+        for piece in again:
+            known[piece] = former[piece]
+        self._size += sum(map(len, again)) + _PIECE_OVERHEAD * len(again)
+        self._encode_pieces(list(missing - again))
         out = []
         for text, pieces in zip(texts, cut):
             try:
