@@ -19,6 +19,8 @@ BATCH_ROWS = 512
 # Bytes that Spark hands a Python worker at once. Its default of 64 MB is held several times over,
 # on both sides, while a batch of texts is converted.
 BATCH_BYTES = 8 << 20
+# Bytes of a row group in stored tables. A task holds one whole while it writes, and texts are large.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +35,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     columns can be pruned. It survives the loss of any executor.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -83,7 +85,7 @@ def map_rows(
             for at in range(0, batch.num_rows, rows):
                 out = handle(batch.slice(at, rows).to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -110,6 +112,6 @@ def map_groups(
             rest = rest.slice(at)  # its last group may go on
         if rest is not None and rest.num_rows:
             yield handle(rest)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hookline.llm.common import bound_batches, map_rows, materialize
+from hookline.llm.common import bound_batches, map_rows, materialize, worker_cache
 
 # Labelled rows that stems are learned from, at most about this many.
 TRAINING_ROWS = 10_000
@@ -200,6 +200,7 @@ def drop_toxic(docs: DataFrame, grammar: Grammar, threshold: float = THRESHOLD)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        worker_cache("toxicity")  # frees what earlier work kept
         return pa.array([score_text(t, grammar, heads) for t in texts.to_pylist()], pa.float64())
 
     bound_batches(docs.sparkSession)
