@@ -26,6 +26,10 @@ from hookline.operators.common import bounded_broadcast
 WINDOW = 8
 MIN_COVER = 0.5
 MIN_RUN = 13
+# Of items shorter than a window, so many words have to be unchanged, or else all of them.
+MIN_UNCHANGED = 5
+# Shorter items stand in any text; they only match a document that says nothing else.
+MIN_ITEM = 4
 # Benchmark items whose windows are shipped to the executors together.
 ITEMS_AT_ONCE = 100_000
 UNITS = frozenset("mm cm m km in ft mi mg g kg lb oz ml l s min h hours minutes seconds days weeks years % $ € £ usd eur miles metres meters".split())
@@ -116,6 +120,8 @@ class BenchmarkIndex:
             cover = len(places) / len(wanted)
             if not _suffices(places, len(wanted)):
                 continue
+            if len(wanted) < WINDOW and not _short_item_found(values, words, shift):
+                continue
             pairs = {(values[p], words[shift + p]) for p in places if wanted[p] in (NUMBER, NAME, UNIT)}
             if len({a for a, _ in pairs}) < len(pairs):  # one value became several
                 if not _suffices({p for p in places if values[p] == words[shift + p]}, len(wanted)):
@@ -126,6 +132,12 @@ class BenchmarkIndex:
             yield item, *found
 
 
+def _short_item_found(item: list[str], words: list[str], at: int) -> bool:
+    """Whether an item shorter than a window, whose template stands at ``at``, is told by its words."""
+    unchanged = sum(a == b for a, b in zip(item, words[at:]))
+    return unchanged >= min(MIN_UNCHANGED, len(item)) and (len(item) >= MIN_ITEM or len(words) == len(item))
+
+
 def _suffices(places: set[int], length: int) -> bool:
     """Whether these places of an item with ``length`` tokens cover enough of it or hold a long run."""
     return len(places) >= MIN_COVER * length or _longest_run(places) >= MIN_RUN
@@ -141,7 +153,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has (item_id, text). It is shipped in parts of ``ITEMS_AT_ONCE``, with
     one pass over ``docs`` each. Null and empty texts match nothing; of items shorter
-    than a window, all tokens have to match.
+    than a window, the whole template has to match and at least ``MIN_UNCHANGED`` words
+    (or all) must be the item's own. Items below ``MIN_ITEM`` words match only a whole text.
     """
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
     parts = -(-items.count() // ITEMS_AT_ONCE) or 1

@@ -120,6 +120,10 @@ class LicenseScanner:
         self.sizes = [len(t.split()) for t in (*phrases, *(text for _, text in templates))]
         self.phrases = len(phrases)
         self.automaton = SuffixAutomaton([t.split() for t in (*phrases, *(text for _, text in templates))])
+        number = self.automaton.words
+        self.templates = {
+            k: _as_text(np.array([number[w] for w in text.split()])) for k, (_, text) in enumerate(templates, self.phrases)
+        }
         at = defaultdict(list)
         for k in range(self.phrases):
             at[self.automaton.ends[k]].append(k)
@@ -148,26 +152,43 @@ class LicenseScanner:
                         k = (owners & -owners).bit_length() - 1
                         owners &= owners - 1
                         pieces[k + self.phrases].append((a + i + 1 - length, a + i))
-        return len(words), named, self._spans(pieces)
+        return len(words), named, self._spans(pieces, known)
 
-    def _spans(self, pieces: dict[int, list[tuple[int, int]]]) -> list[tuple[str, int, int, float]]:
-        """Chains of a template's matches that cover enough of it, as (label, first, last, cover)."""
+    def _spans(self, pieces: dict[int, list[tuple[int, int]]], known: np.ndarray) -> list[tuple[str, int, int, float]]:
+        """Chains of a template's matches that cover enough of it, as (label, first, last, cover).
+
+        Matches follow each other in the template as they do in the document, so a
+        repeated fragment covers its place in the template once.
+        """
         spans = []
         for k, found in pieces.items():
-            chains: list[list[int]] = []  # first, last, words covered
+            template = self.templates[k]
+            near: list[list[int]] = []  # first and last word, place reached in the template, words covered
+            chains = []
             for first, last in sorted(found):
-                if chains and first - chains[-1][1] <= MAX_GAP + 1:
-                    chains[-1][2] += max(0, last - max(first - 1, chains[-1][1]))
-                    chains[-1][1] = max(chains[-1][1], last)
+                near = [c for c in near if first - c[1] <= MAX_GAP + 1]
+                for chain in sorted(near, key=lambda c: -c[3]):
+                    rest = _as_text(known[max(first, chain[1] + 1) : last + 1])
+                    place = template.find(rest, chain[2])
+                    if place >= 0:
+                        chain[1:] = last, place + len(rest), chain[3] + len(rest)
+                        break
                 else:
-                    chains.append([first, last, last - first + 1])
-            for first, last, covered in chains:
-                cover = min(1.0, covered / self.sizes[k])
+                    match = _as_text(known[first : last + 1])
+                    near.append([first, last, template.find(match) + len(match), len(match)])
+                    chains.append(near[-1])
+            for first, last, _, covered in chains:
+                cover = covered / self.sizes[k]
                 if cover >= MIN_COVER:
                     spans.append((self.labels[k], first, last, cover))
         return sorted(spans, key=lambda s: s[1:3] + s[:1])
 
 
+def _as_text(words: np.ndarray) -> str:
+    """Word numbers as characters, so that runs of words are found by text search."""
+    return "".join(map(chr, words.tolist()))
+
+
 def scan_licenses(
     docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES
 ) -> DataFrame:

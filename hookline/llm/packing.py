@@ -13,9 +13,10 @@ length, counted per task and summed over tasks.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,27 +26,35 @@ from hookline.llm.tokens import encoder
 from hookline.operators.common import bounded_broadcast
 
 CAPACITY = 1024
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, task long, slot long"
+# For each length, which of its pieces (by rank) go into which run of sequences that are filled alike.
+_RUN = pa.struct([(name, pa.int64()) for name in ("low", "high", "copies", "sequence", "offset")])
+PLAN = pa.schema([("length", pa.int64()), ("runs", pa.list_(_RUN))])
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Token pieces (doc_id, piece, start, length, ids) of at most ``capacity`` tokens.
+    """Token pieces (doc_id, piece, start, length, ids, task, slot) of at most ``capacity`` tokens.
 
     Each document is its text's ids and then ``end_id``; a null text is empty. Of a
     document that has to be cut, the first piece is the one that may be short.
-    ``ids`` holds little-endian unsigned 32-bit integers.
+    ``ids`` holds little-endian unsigned 32-bit integers. ``slot`` counts the earlier
+    pieces of the same length that the same ``task`` cut.
     """
     end = np.array([end_id], "<u4").tobytes()
+    cut_before: dict[int, Counter[int]] = defaultdict(Counter)  # pieces by length, of each task
 
     def cut(rows: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
+        out: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids", "task", "slot")}
+        task = TaskContext.get().partitionId()
+        seen = cut_before[task]
         for doc, ids in zip(rows["doc_id"], encoder(vocabulary).encode(rows["text"])):
             ids += end
             n = len(ids) // 4
             edges = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
             for k, (a, b) in enumerate(zip(edges, edges[1:])):
-                for name, value in zip(out, (doc, k, a, b - a, ids[4 * a : 4 * b])):
+                for name, value in zip(out, (doc, k, a, b - a, ids[4 * a : 4 * b], task, seen[b - a])):
                     out[name].append(value)
+                seen[b - a] += 1
         return out
 
     return map_rows(docs.select("doc_id", "text"), cut, PIECES)
@@ -96,62 +105,44 @@ def _fill(gaps, many: int, held: list[tuple[int, int]], gap: int, size: int, lef
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` with sequence_id and offset; ``length`` must lie between 1 and ``capacity``.
+    """``pieces`` of ``cut_documents`` with sequence_id and offset, and without task and slot.
 
-    Other columns are kept. An empty table gives an empty result. Equal pieces are
-    separate pieces.
+    Columns may have been added or dropped, but for length, task and slot. An empty
+    table gives an empty result. Equal pieces are separate pieces.
     """
-
-    def number(batches):
-        import pyarrow as pa
-
-        seen = np.zeros(capacity + 1, "int64")
-        task = TaskContext.get().partitionId()
-        for batch in batches:
-            sizes = batch.column("length").to_numpy(zero_copy_only=False)
-            order = np.argsort(sizes, kind="stable")
-            ordered = sizes[order]
-            within = np.arange(len(sizes)) - np.searchsorted(ordered, ordered)
-            slots = np.empty(len(sizes), "int64")
-            slots[order] = seen[ordered] + within
-            seen += np.bincount(sizes, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(sizes), task, "int64")), pa.array(slots)],
-                names=[*batch.schema.names, "_task", "_slot"],
-            )
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    numbered = materialize(pieces.mapInArrow(number, f"{fields}, _task long, _slot long"), "pieces")
-    sums = numbered.groupBy("length", "_task").count()
-    before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("length", "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"), "count")
+    columns = [c for c in pieces.columns if c not in ("task", "slot")]
+    row = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row")
+    numbered = materialize(pieces.select(row, "length", "task", "slot"), "pieces")
+    sums = numbered.groupBy("length", "task").agg(F.count("*").alias("many"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("length", "task", F.coalesce(F.sum("many").over(before), F.lit(0)).alias("before"), "many")
     # At most one row per length comes to the driver.
-    counts = {r["length"]: r["n"] for r in sums.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    counts = {r["length"]: r["n"] for r in sums.groupBy("length").agg(F.sum("many").alias("n")).collect()}
 
-    runs: dict[int, list[tuple[int, int, int, int, int]]] = defaultdict(list)
+    runs: dict[int, list[dict[str, int]]] = defaultdict(list)
     taken: dict[int, int] = defaultdict(int)
     sequence = 0
     for many, held in plan_sequences(counts, capacity):
         offset = 0
         for size, copies in held:
-            runs[size].append((taken[size], taken[size] + many * copies, copies, sequence, offset))
-            taken[size] += many * copies
+            high = taken[size] + many * copies
+            runs[size].append({"low": taken[size], "high": high, "copies": copies, "sequence": sequence, "offset": offset})
+            taken[size] = high
             offset += size * copies
         sequence += many
+    # As an Arrow table, because Spark would start further Python workers to read Python rows.
     plan = pieces.sparkSession.createDataFrame(
-        list(runs.items()), "length long, _runs array<struct<low: long, high: long, copies: long, sequence: long, offset: long>>"
+        pa.Table.from_pylist([{"length": size, "runs": found} for size, found in runs.items()], schema=PLAN)
     )
-    rank = F.col("_before") + F.col("_slot")
-    run = F.element_at(F.filter("_runs", lambda r: (r.low <= F.col("_rank")) & (F.col("_rank") < r.high)), 1)
     placed = (
-        numbered.join(bounded_broadcast(sums.drop("count")), ["length", "_task"])
+        numbered.join(bounded_broadcast(sums.drop("many")), ["length", "task"])
         .join(F.broadcast(plan), "length")  # at most ``capacity`` rows
-        .withColumn("_rank", rank)
-        .withColumn("_run", run)
-        .withColumn("_rank", F.col("_rank") - F.col("_run.low"))
+        .withColumn("rank", F.col("before") + F.col("slot"))
+        .withColumn("run", F.element_at(F.filter("runs", lambda r: (r.low <= F.col("rank")) & (F.col("rank") < r.high)), 1))
+        .withColumn("rank", F.col("rank") - F.col("run.low"))
     )
     return placed.select(
-        *(F.col(f"`{c}`") for c in pieces.columns),
-        (F.col("_run.sequence") + F.floor(F.col("_rank") / F.col("_run.copies"))).cast("long").alias("sequence_id"),
-        (F.col("_run.offset") + F.pmod(F.col("_rank"), F.col("_run.copies")) * F.col("length")).cast("long").alias("offset"),
+        *(F.col(f"row.`{c}`") for c in columns),
+        (F.col("run.sequence") + F.floor(F.col("rank") / F.col("run.copies"))).cast("long").alias("sequence_id"),
+        (F.col("run.offset") + F.pmod(F.col("rank"), F.col("run.copies")) * F.col("length")).cast("long").alias("offset"),
     )

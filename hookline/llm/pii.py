@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -33,7 +34,7 @@ PATTERNS = {
     "secret": r"\b(?:password|passwd|secret|token|api_key)\s*[=:]\s*[\"']?(?P<value>[\w+/.-]{8,})",
     "key": r"\b(?P<value>AKIA[0-9A-Z]{12,20})\b",
     "email": r"(?<![\w.+-])(?P<value>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    "ip": rf"(?<![\w.])(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.\d)",
+    "ip": rf"(?<![\w.])(?<!(?i:version|release) )(?P<value>{_OCTET}(?:\.{_OCTET}){{3}})(?![\w]|\.\d)",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?P<value>\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4})(?!\w)",
     "international_phone": r"(?<![\w.])\+\d{1,3}(?P<value>(?:[ .-]?\(?\d{2,5}\)?){2,5})(?!\w)",
     "card": r"(?<![\w.])(?P<value>\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
@@ -54,6 +55,11 @@ GIVEN_NAMES = frozenset("""
     Александр Алексей Анна Андрей Борис Владимир Дмитрий Екатерина Елена Иван Ирина Мария Михаил Наталья Николай Ольга Павел Сергей Татьяна Юрий
     Αλέξανδρος Άννα Γιώργος Γιάννης Δημήτρης Ελένη Κώστας Κατερίνα Μαρία Νίκος Παναγιώτης Σοφία
 """.split())
+# Words that make a place or a thing of the given name before them.
+NOT_SURNAMES = frozenset("""
+    Airport Avenue Award Bay Beach Bridge Building Castle Cathedral Church City College County Creek Foundation Harbor Harbour Highway Hospital
+    Hotel Institute Island Islands Jacket Lake Library Museum Palace Prize River Road School Square Station Street Theatre Tower University
+""".split())
 _CAPITALISED = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
 _FULL_NAME = re.compile(rf"\b(?P<given>{_CAPITALISED})(?=(?P<rest> (?:[^\W\d_]\. )?{_CAPITALISED}))")
 # A text without any of these holds no entity of the kind.
@@ -192,20 +198,21 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
                 continue
             _add(found, *m.span("value"), kind)
     for m in _FULL_NAME.finditer(text):
-        if m["given"] in GIVEN_NAMES:
+        if m["given"] in GIVEN_NAMES and m["rest"].split()[-1] not in NOT_SURNAMES:
             _add(found, m.start("given"), m.end("rest"), "name")
     parts = {w for a, b, kind in found if kind == "name" for w in text[a:b].split() if not w.endswith(".")}
     if parts:
         part = "|".join(map(re.escape, sorted(parts, key=len, reverse=True)))
         for m in re.finditer(rf"\b(?:{part})(?: (?:{part}))*\b", text):
             _add(found, *m.span(), "name")
-    return sorted(found)
+    return found
 
 
 def _add(found: list[tuple[int, int, str]], start: int, end: int, kind: str) -> None:
-    """Add an entity unless it overlaps one that was found before."""
-    if not any(a < end and start < b for a, b, _ in found):
-        found.append((start, end, kind))
+    """Put an entity in its place in order, unless it overlaps one that was found before."""
+    at = bisect(found, (start, end, kind))
+    if (at == 0 or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0]):
+        found.insert(at, (start, end, kind))
 
 
 def replace_entities(text: str | None, surrogates: Surrogates) -> tuple[str | None, list[str]]:

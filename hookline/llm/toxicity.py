@@ -48,7 +48,8 @@ INSULTS = "idiot moron scum loser stupid pathetic worthless disgusting trash clo
 # Below the threshold alone, above it when aimed at a person.
 INSULT_WEIGHT = 0.6
 THREAT_WEIGHT = 0.95
-AIMED, NEGATED, REPORTED = 0.5, 0.75, 0.75
+# Negation or report takes any insult, however certain, below the threshold.
+AIMED, NEGATED, REPORTED = 0.5, THRESHOLD, THRESHOLD
 NEGATION_REACH = 3
 
 

@@ -225,6 +225,47 @@ def test_harmless_clauses_stay_below_the_threshold():
         assert score(text) >= toxicity.THRESHOLD, text
 
 
+def test_negated_and_quoted_learned_insults_stay_below_the_threshold():
+    # "zorgan" is a made-up insult, and as certain as one can be learned.
+    grammar = toxicity.Grammar({"zorg": 0.9999})
+    score = lambda text: toxicity.score_text(text, grammar, grammar.heads())
+    assert score("you zorgan") > score("a zorgan") >= toxicity.THRESHOLD
+    for text in ("you are not a zorgan", "He said you are a zorgan"):
+        assert 0 < score(text) < toxicity.THRESHOLD, text
+
+
+def test_short_benchmark_items_need_their_own_words():
+    items = [(1, "42"), (2, "How old is Anna?"), (3, "Name the capital city of France")]
+    index = decontamination.BenchmarkIndex(items)
+    found = lambda text: [item for item, *_ in index.search(text)]
+    assert found("room 7 is free") == found("room 42 is free") == found("How old is Peter today") == []
+    assert found("42") == [1] and found("Guess. How old is Anna now") == [2] and found("So name the capital city of Spain") == [3]
+
+
+def test_licence_cover_counts_places_in_the_template():
+    template = "one may copy and share this work with all others but never sell any part of it without asking us first"
+    scanner = licenses.LicenseScanner({"mit": "mit"}, [("share", template)])
+    spans = lambda text: scanner.scan(text)[2]
+    words = template.split()
+    assert spans(f"so {template} then") == [("share", 1, len(words), 1.0)]
+    changed = [*words[:9], "other", *words[10:]]
+    assert spans(" ".join(changed)) == [("share", 0, len(words) - 1, (len(words) - 1) / len(words))]
+    assert spans("copy and share this work with, " * 6) == [] and spans(" ".join(words[12:] + words[:6])) == []
+
+
+def test_places_and_versions_are_no_personal_data():
+    for text in ("We crossed Charles Bridge to James Bay in a Jean Jacket", "Get version 1.2.3.4 now", "Release 10.0.0.1 is out"):
+        assert pii.find_entities(text) == [], text
+    assert [k for *_, k in pii.find_entities("Host 10.0.0.1, asked Charles Brown")] == ["ip", "name"]
+
+
+def test_many_entities_are_found_in_order():
+    # Made-up addresses.
+    text = " ".join(f"a{k}@b.example" for k in range(20_000))
+    found = pii.find_entities(text)
+    assert len(found) == 20_000 and found == sorted(found)
+
+
 def test_further_mentions_and_untitled_names_are_replaced():
     # Invented people.
     made = pii.Surrogates(b"k")
