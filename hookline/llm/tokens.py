@@ -52,10 +52,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
-        # Ids by piece, and those of the time before, from which pieces still in use come back.
-        self._known: dict[str, bytes | None] = {}
-        self._former: dict[str, bytes | None] = {}
-        self._size = 0
+        self._known = _Pieces(self._encode_piece)
         # How the vocabulary's model sees a word; none, if no way gives the same ids for the samples.
         ways: tuple[Callable[[str], str], ...] = (lambda w: w, lambda w: w.strip().lower())
         want = self._encode_whole(_SAMPLES)
@@ -74,41 +71,44 @@ class Encoder:
             units = seen.encode().decode("latin-1").translate(_STAND_INS)
         return array("I", [t.id for t in self._tokenizer.model.tokenize(units)]).tobytes()
 
-    def _encode_pieces(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; none for pieces with other white space."""
-        rest = pieces
-        if self._view:
-            rest = []
-            for piece in pieces:
-                if _WORD.fullmatch(piece):
-                    self._known[piece] = self._encode_word(piece, self._view)
-                else:
-                    rest.append(piece)
-        for piece, ids in zip(rest, self._encode_whole(rest)):
-            self._known[piece] = None if _OTHER_SPACE.search(piece) else ids
-        self._size += sum(map(len, pieces)) + _PIECE_OVERHEAD * len(pieces)
+    def _encode_piece(self, piece: str) -> bytes | None:
+        """Ids of one piece; none for a piece with other white space."""
+        if self._view and _WORD.fullmatch(piece):
+            return self._encode_word(piece, self._view)
+        return None if _OTHER_SPACE.search(piece) else self._encode_whole([piece])[0]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
-        if self._size > CACHE_CHARS // 2:
-            self._former, self._known, self._size = self._known, {}, 0
-        known, former = self._known, self._former
-        cut = [_PIECE.findall(t) if t else [] for t in texts]
-        missing = set().union(*cut).difference(known)
-        again = missing.intersection(former)
-        for piece in again:
-            known[piece] = former[piece]
-        self._size += sum(map(len, again)) + _PIECE_OVERHEAD * len(again)
-        self._encode_pieces(list(missing - again))
         out = []
-        for text, pieces in zip(texts, cut):
+        for text in texts:
             try:
-                out.append(b"".join(map(known.__getitem__, pieces)))
+                out.append(b"".join(map(self._known.__getitem__, _PIECE.findall(text or ""))))
             except TypeError:  # a piece with other white space
                 out.extend(self._encode_whole([text]))
+            self._known.forget_unused()
         return out
 
 
+class _Pieces(dict):
+    """Ids by piece. Unknown pieces are encoded when asked for; those not in use go when space runs out."""
+
+    def __init__(self, encode: Callable[[str], bytes | None]):
+        self._encode = encode
+        # Pieces of the time before, from which those still in use come back.
+        self._former: dict[str, bytes | None] = {}
+        self._size = 0
+
+    def __missing__(self, piece: str) -> bytes | None:
+        ids = self[piece] = self._former[piece] if piece in self._former else self._encode(piece)
+        self._size += len(piece) + _PIECE_OVERHEAD
+        return ids
+
+    def forget_unused(self) -> None:
+        if self._size > CACHE_CHARS // 2:
+            self._former, self._size = dict(self), 0
+            self.clear()
+
+
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary, kept between its tasks."""
     encoders = worker_cache("encoders")

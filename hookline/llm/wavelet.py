@@ -114,14 +114,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, by undoing each plane's partition from the last one."""
-        ids = np.zeros(self.size, "uint32")
+        ids = np.zeros(self.size, "uint16" if self.bits <= 16 else "uint32")
         for k in range(self.bits - 1, -1, -1):
             ones = np.unpackbits(self._planes[k], count=self.size, bitorder="little").view(bool)
             back = np.empty_like(ids)
             back[~ones] = ids[: self._zeros[k]]
-            back[ones] = ids[self._zeros[k] :] | np.uint32(1 << (self.bits - 1 - k))
+            back[ones] = ids[self._zeros[k] :] | ids.dtype.type(1 << (self.bits - 1 - k))
             ids = back
-        return ids
+        return ids.astype("uint32")
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int, files: int | None = None) -> None:
