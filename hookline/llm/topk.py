@@ -131,7 +131,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 out[name].extend(part.tolist())
         return out
 
-    pairs = held.join(asked, ["group", "slot"]).select("q_ids", "q_width", "q_vectors", "ids", "width", "vectors")
+    # Each block of queries goes to every slot. That makes far more bytes than the few queries it comes
+    # from, by which Spark would judge them small enough to collect and broadcast.
+    pairs = held.join(asked.hint("merge"), ["group", "slot"]).select("q_ids", "q_width", "q_vectors", "ids", "width", "vectors")
     near = map_rows(pairs, search, "query_id long, query long, vec_id long, score long", 1)
     order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

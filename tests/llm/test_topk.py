@@ -30,3 +30,10 @@ def test_few_rows_and_unusable_vectors(spark):
     whole = frame.selectExpr("id", "transform(vector, x -> cast(x as long)) AS vector")
     assert [tuple(r) for r in topk.top_k(whole, whole, 5).orderBy("query_id").collect()] == [(1, 1, 5, 1), (5, 1, 1, 1)]
     assert topk.top_k(whole.limit(0), whole, 5).count() == 0
+
+
+def test_blocks_of_queries_do_not_pass_through_the_driver(spark):
+    frame = spark.range(3000).selectExpr("id", "array(id % 7, id % 5, -id % 3) AS vector")
+    found = topk.top_k(frame, frame.where("id % 50 = 0"), 5)
+    assert len(found.collect()) == 300
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
