@@ -75,6 +75,20 @@ def test_knn_matches_brute_force(spark, workdir, metric, weights):
         assert r.pred_label == (0 if w0 >= w.sum() - w0 else 1)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_few_rows_are_measured_for_the_nearest(monkeypatch, metric):
+    rng, measured, measure = np.random.default_rng(5), [], knn.pair_distances
+    centres = rng.normal(size=(100, 9)) * 20
+    rows, queries = ((centres[rng.integers(0, 100, n)] + rng.normal(size=(n, 9))).round(1) for n in (4000, 150))
+    rows[100:140] = queries[:40] = rows[7]
+    want = measure(queries[:, None], rows, metric)
+    order = np.argsort(want, axis=1, kind="stable")[:, :5]
+    monkeypatch.setattr(knn, "pair_distances", lambda q, r, m: measured.append(len(q)) or measure(q, r, m))
+    _, found, apart = knn.nearest(queries, rows, 5, metric)
+    assert (found.reshape(150, 5) == order).all() and (apart == np.take_along_axis(want, order, 1).ravel()).all()
+    assert sum(measured) < want.size / 10
+
+
 def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir):
     # One vector carries 150 of 200 training rows, in shuffled line-number order,
     # with labels that differ among its copies.
