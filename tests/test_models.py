@@ -183,6 +183,19 @@ def test_small_tree_takes_the_best_splits(leaf, ridge):
             assert (at[0][inside] == node).all()
 
 
+def test_equal_rows_grow_as_one(monkeypatch):
+    rng, grown, grow = np.random.default_rng(3), [], trees.grow
+    x = rng.integers(0, 3, (900, 4)).astype(float)
+    y, used, edges = (x[:, 0] > x[:, 1]).astype(int), np.arange(900) % 3 > 0, trees.bin_edges(x)
+    monkeypatch.setattr(trees, "grow", lambda bins, *given: grown.append(len(bins)) or grow(bins, *given))
+    for fit, more in ((trees.fit_forest, (9,)), (trees.fit_boosted, (60, 0.3, 0.8))):
+        shape = trees.Shape(6, 4, ridge=float(fit is trees.fit_boosted))
+        model, guess = fit(trees.to_bins(x, edges), edges, y, used, shape, *more, rng)
+        assert len(guess) == 900 and ((guess > (0.5 if fit is trees.fit_forest else 0)) == y).mean() > 0.95
+        assert np.allclose(trees.leaf_sums(model, x) / (9 if fit is trees.fit_forest else 1), guess)
+    assert max(grown) <= 81
+
+
 def test_random_cuts_and_split_sizes_are_kept():
     rng = np.random.default_rng(8)
     x, y = rng.random((400, 6)), rng.integers(0, 2, 400).astype(float)
