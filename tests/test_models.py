@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -319,6 +320,22 @@ def test_networks_reach_their_accuracy(spark, tables):
     assert {r.model for r in networks.training_history(spark, tables).where("best").collect()} == {"cnn", "cnn_lstm"}
 
 
+def test_networks_train_side_by_side_and_score_once(spark, small_tables, monkeypatch):
+    # Both have to be in training at the same time, or the barrier breaks.
+    together, train, predict, scored = Barrier(2), charnet.train, charnet.predict, []
+
+    def meet(*given, **named):
+        together.wait(60)
+        return train(*given, **named, epochs=1)
+
+    monkeypatch.setattr(charnet, "train", meet)
+    monkeypatch.setattr(charnet, "predict", lambda *given: scored.append(given[1]) or predict(*given))
+    monkeypatch.setattr(networks, "_TRAINED", {})
+    report = networks.char_network_study(spark, small_tables)
+    assert "MapInPandas" not in report._jdf.queryExecution().toString()
+    assert sorted(scored) == ["cnn", "cnn_lstm"] and report.count() == 4
+
+
 def test_sequence_length_and_vocabulary(spark):
     df = spark.createDataFrame([("a",), ("ab",), ("abcdefghij",)], "url string")
     assert sequences.sequence_length(df).collect()[0].seq_len == 9
