@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hookline.operators import blocklist, cleaning, feeds
+from hookline.plans import feeds as feed_jobs
 from hookline.sources import files
 
 UTC = dt.timezone.utc
@@ -132,3 +134,12 @@ def test_align_to_target_columns(spark):
     out = feeds.align_to(df, ["url", "discover_time", "brand", "first_seen"])
     assert out.columns == ["url", "discover_time", "brand", "first_seen"]
     assert out.collect()[0].first_seen is None
+
+
+def test_lookup_batches_need_few_buckets(spark, tables, monkeypatch):
+    def buckets_of_a_batch(path):
+        return lambda: lambda urls: [str(len({hashlib.md5(u.encode()).hexdigest()[:2] for u in urls}))] * len(urls)
+
+    monkeypatch.setattr(blocklist, "listing_store_service", buckets_of_a_batch)
+    looked = feed_jobs.batched_lookup(spark, tables, batch_size=50).select(F.col("match_json_obj").cast("int").alias("buckets")).collect()
+    assert looked and max(r.buckets for r in looked) < 25
