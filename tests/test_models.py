@@ -197,6 +197,21 @@ def test_equal_rows_grow_as_one(monkeypatch):
     assert max(grown) <= 81
 
 
+def test_features_are_counted_together(monkeypatch):
+    rng, counted, up_to_bins = np.random.default_rng(6), [], trees._up_to_bins
+    kinds = rng.integers(0, 2, (40, 24))
+    bins = np.column_stack([kinds[rng.integers(0, 40, 700)], rng.integers(0, 32, (700, 2))]).astype("u1")
+    codes = trees.pack(bins)
+    node, number = rng.integers(0, 3, 700), rng.integers(0, 9, 700).astype(float)
+    sums = up_to_bins(codes, codes.values + node[:, None] * codes.width, number, 3)
+    for f in range(26):
+        for b in range(bins[:, f].max() + 1):
+            assert (sums[:, codes.first[f] + b] == [number[(node == k) & (bins[:, f] <= b)].sum() for k in range(3)]).all()
+    monkeypatch.setattr(trees, "_up_to_bins", lambda codes, keys, *given: counted.append(keys.size) or up_to_bins(codes, keys, *given))
+    trees.grow(bins, 1, (bins[:, 0] ^ bins[:, 1]).astype(float), np.ones(700), trees.Shape(5, 26), rng)
+    assert counted and max(counted) <= 700 * 4
+
+
 def test_random_cuts_and_split_sizes_are_kept():
     rng = np.random.default_rng(8)
     x, y = rng.random((400, 6)), rng.integers(0, 2, 400).astype(float)
