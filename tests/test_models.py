@@ -329,6 +329,28 @@ def test_groups_of_a_batch_add_up_to_it(kind, monkeypatch):
         assert np.allclose(whole[name], parts[name], atol=1e-9), name
 
 
+def test_padding_is_not_collected(spark):
+    rows = [([3, 2, 0, 0, 0], 1), ([4, 0, 0, 0, 0], 0), ([0] * 5, 1), ([2, 3, 4, 5, 300], 0)]
+    ids, y = charnet._arrays(spark.createDataFrame(rows, "ids array<int>, label int"), 10)
+    assert sorted(zip(ids.tolist(), y.tolist())) == sorted(rows) and ids.dtype == np.uint16
+
+
+def test_network_slopes_touch_few_windows(monkeypatch):
+    monkeypatch.setattr(charnet, "DROPOUT", 0.0)
+    rng, summed, add = np.random.default_rng(2), [], np.add
+
+    class Add:
+        @staticmethod
+        def reduceat(values, *given, **named):
+            summed.append(len(values))
+            return add.reduceat(values, *given, **named)
+
+    ids, y = np.tile(rng.integers(1, 9, (16, 4)), 100), rng.integers(0, 2, 16)
+    monkeypatch.setattr(charnet.np, "add", Add)
+    charnet.loss_and_grads("cnn", charnet.init_weights("cnn", 9), ids, y, rng)
+    assert summed and max(summed) <= 16 * charnet.WIDTH * charnet.POOL
+
+
 def test_networks_reach_their_accuracy(spark, tables):
     report = networks.char_network_study(spark, tables).collect()
     assert len(report) == 4 and min(r.accuracy for r in report if r.set == "test") >= 0.85
