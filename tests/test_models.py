@@ -189,6 +189,8 @@ def test_equal_rows_grow_as_one(monkeypatch):
     x = rng.integers(0, 3, (900, 4)).astype(float)
     y, used, edges = (x[:, 0] > x[:, 1]).astype(int), np.arange(900) % 3 > 0, trees.bin_edges(x)
     monkeypatch.setattr(trees, "grow", lambda bins, *given: grown.append(len(bins)) or grow(bins, *given))
+    counted = trees.grow_counted
+    monkeypatch.setattr(trees, "grow_counted", lambda bins, *given, **codes: grown.append(len(bins)) or counted(bins, *given, **codes))
     for fit, more in ((trees.fit_forest, (9,)), (trees.fit_boosted, (60, 0.3, 0.8))):
         shape = trees.Shape(6, 4, ridge=float(fit is trees.fit_boosted))
         model, guess = fit(trees.to_bins(x, edges), edges, y, used, shape, *more, rng)
@@ -398,3 +400,19 @@ def test_network_learns_toy_task(spark):
     res = charnet.train("cnn", df.limit(500), df.subtract(df.limit(500)), vocab_size=6, epochs=8, patience=3)
     assert res.history and min(h["val_loss"] for h in res.history) < res.history[0]["val_loss"] + 1e-9
     assert res.history[res.best_epoch - 1]["val_accuracy"] > 0.8
+
+
+@pytest.mark.parametrize("roots,columns", [(1, 2), (3, 5)])
+def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch, roots, columns):
+    rng, counted, count = np.random.default_rng(4), [], trees._up_to_bins
+    bins = rng.integers(0, 12, (3000, 5)).astype("u1")
+    y = (bins[:, 0] + bins[:, 1] * bins[:, 2] + rng.integers(0, 9, 3000) > 40).astype(float)
+    times = rng.integers(0, 3, roots * 3000).astype(float)
+    given = bins, roots, times * np.tile(y, roots), times, trees.Shape(12, columns, 2.0, 5.0)
+    monkeypatch.setattr(trees, "_up_to_bins", lambda codes, keys, *more: counted.append(len(keys)) or count(codes, keys, *more))
+    plain, leaf = trees.grow(*given, np.random.default_rng(1))
+    whole = sum(counted)
+    counted.clear()
+    grown, same = trees.grow_counted(*given, np.random.default_rng(1), codes=trees.pack(bins))
+    assert all(np.array_equal(getattr(grown, name), getattr(plain, name)) for name in vars(plain)) and np.array_equal(leaf, same)
+    assert sum(counted) < 0.6 * whole
