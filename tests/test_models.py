@@ -331,6 +331,14 @@ def test_groups_of_a_batch_add_up_to_it(kind, monkeypatch):
         assert np.allclose(whole[name], parts[name], atol=1e-9), name
 
 
+def test_all_rows_of_a_batch_take_lstm_steps_together(monkeypatch):
+    rng, steps, lstm = np.random.default_rng(3), [], charnet._lstm
+    monkeypatch.setattr(charnet, "_lstm", lambda w, given, packed: steps.append(len(given)) or lstm(w, given, packed))
+    ids = rng.integers(1, 9, size=(40, 60)) * (np.arange(60) < rng.integers(1, 61, 40)[:, None])
+    charnet.batch_gradients("cnn_lstm", charnet.init_weights("cnn_lstm", 9), ids, rng.integers(0, 2, 40), rng)
+    assert steps == [charnet._steps(ids).sum()]  # one pass, without padding
+
+
 def test_padding_is_not_collected(spark):
     rows = [([3, 2, 0, 0, 0], 1), ([4, 0, 0, 0, 0], 0), ([0] * 5, 1), ([2, 3, 4, 5, 300], 0)]
     ids, y = charnet._arrays(spark.createDataFrame(rows, "ids array<int>, label int"), 10)
