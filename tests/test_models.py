@@ -90,6 +90,18 @@ def test_few_rows_are_measured_for_the_nearest(monkeypatch, metric):
     assert sum(measured) < want.size / 10
 
 
+def test_neighbour_cells_grow_with_the_rows(spark, workdir):
+    rows = [(i, i % 2, [float(i % 70), float(i // 70)]) for i in range(4900)]
+    train = spark.createDataFrame(rows, "line_no long, label int, z array<double>")
+    path = os.path.join(workdir, "grown_index")
+    knn.save_index(train, path)
+    index = knn.load_index(spark, path)
+    assert index.cells.count() == 70
+    queries = spark.createDataFrame([(5000, [3.0, 4.2]), (5001, [69.0, 69.0])], "line_no long, z array<double>")
+    found = {(r.q, r.t) for r in knn.neighbours(index, queries, 3).collect()}
+    assert found == {(5000, 283), (5000, 353), (5000, 282), (5001, 4899), (5001, 4898), (5001, 4829)}
+
+
 def test_knn_hot_vector_keeps_lowest_line_numbers(spark, workdir):
     # One vector carries 150 of 200 training rows, in shuffled line-number order,
     # with labels that differ among its copies.
