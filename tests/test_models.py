@@ -351,6 +351,11 @@ def test_all_rows_of_a_batch_take_lstm_steps_together(monkeypatch):
     assert steps == [charnet._steps(ids).sum()]  # one pass, without padding
 
 
+def test_training_rows_are_scored_only_for_the_report(spark, small_tables):
+    sets = [{r.set for r in models.model_scores(spark, small_tables, ["tree"], learned).select("set").distinct().collect()} for learned in (False, True)]
+    assert sets == [{"test", "evaluation"}, {"train", "test", "evaluation"}]
+
+
 def test_padding_is_not_collected(spark):
     rows = [([3, 2, 0, 0, 0], 1), ([4, 0, 0, 0, 0], 0), ([0] * 5, 1), ([2, 3, 4, 5, 300], 0)]
     ids, y = charnet._arrays(spark.createDataFrame(rows, "ids array<int>, label int"), 10)
