@@ -441,3 +441,31 @@ def test_only_the_smaller_of_two_siblings_is_counted(monkeypatch, roots, columns
     grown, same = trees.grow_counted(*given, np.random.default_rng(1), codes=trees.pack(bins))
     assert all(np.array_equal(getattr(grown, name), getattr(plain, name)) for name in vars(plain)) and np.array_equal(leaf, same)
     assert sum(counted) < 0.6 * whole
+
+
+def test_candidates_for_a_forest_share_their_trees(monkeypatch):
+    rng, counted, count = np.random.default_rng(7), [], trees._up_to_bins
+    bins = rng.integers(0, 12, (2000, 5)).astype("u1")
+    y = (bins[:, 0] + bins[:, 1] * bins[:, 2] + rng.integers(0, 9, 2000) > 40).astype(int)
+    kept, group = trees.equal_rows(bins, y)
+    used, shapes = np.arange(2000) % 3 > 0, [trees.Shape(d, 5, leaf, split) for d, leaf, split in ((12, 1, 2), (5, 1, 9), (12, 6, 2), (12, 20, 50))]
+    held, rows, edges = np.unique(group[~used]), group[used], trees.bin_edges(bins.astype(float))
+    monkeypatch.setattr(trees, "_up_to_bins", lambda codes, keys, *more: counted.append(len(keys)) or count(codes, keys, *more))
+    alone = [trees.fit_forest(bins, edges, y, used, shape, 1, np.random.default_rng(2))[1] for shape in shapes]
+    apart = sum(counted)
+    counted.clear()
+    times = np.bincount(rows[np.random.default_rng(2).integers(0, len(rows), len(rows))], minlength=len(kept)).astype(float)
+    votes = trees.forest_votes(bins[kept], y[kept], times, held, shapes, trees.pack(bins[kept]), rng)
+    for share, got in zip(alone, votes):
+        assert np.array_equal(got[np.searchsorted(held, group[~used])], share[~used])
+    assert sum(counted) < 0.6 * apart
+
+
+def test_forest_search_counts_every_tree_of_a_candidate(spark, monkeypatch):
+    monkeypatch.setattr(search, "SEARCH_TREES", 4)
+    y, fold, x = (np.arange(600) % 10 < 7).astype(int), np.arange(600) % 3, np.zeros((600, len(FEATURE_NAMES)))
+    rows = search.Rows(x, y, fold, trees.bin_edges(x), trees.to_bins(x, trees.bin_edges(x)))
+    # All rows look alike, so every tree says about 0.7. If one part of the trees were missing, the mean would be below 0.5.
+    candidates = [{"depth": 3, "features": 0.5, "split": 2, "leaf": 1, "trees": n} for n in (6, 8, 7)]
+    ones = np.mean([search.f1_of_ones(y[fold == k], np.ones(200, int)) for k in range(3)])
+    assert search.score_forests(spark, rows, candidates, 1) == pytest.approx([ones] * 3)
