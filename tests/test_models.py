@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import random
-from threading import Barrier
+from threading import Barrier, Event
 
 import numpy as np
 import pytest
@@ -356,6 +356,18 @@ def test_training_rows_are_scored_only_for_the_report(spark, small_tables):
     assert sets == [{"test", "evaluation"}, {"train", "test", "evaluation"}]
 
 
+def test_networks_train_while_features_are_prepared(spark, small_tables, monkeypatch):
+    begun, prepare, train = Event(), models.prepare, networks.trained
+
+    def late(*given):
+        assert begun.wait(60)
+        return prepare(*given)
+
+    monkeypatch.setattr(models, "prepare", late)
+    monkeypatch.setattr(networks, "trained", lambda *given: begun.set() or train(*given))
+    assert {r.set for r in models.model_scores(spark, small_tables, ["char_cnn"]).select("set").distinct().collect()} == {"test", "evaluation"}
+
+
 def test_padding_is_not_collected(spark):
     rows = [([3, 2, 0, 0, 0], 1), ([4, 0, 0, 0, 0], 0), ([0] * 5, 1), ([2, 3, 4, 5, 300], 0)]
     ids, y = charnet._arrays(spark.createDataFrame(rows, "ids array<int>, label int"), 10)
